@@ -12,12 +12,16 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Tables of one publish written at the same time.
+WRITE_PARALLELISM = 4
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("name", T.StringType(), False),
@@ -35,14 +39,22 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._commits = f"{self.root}/_commits"
+        self._cached: list | None = None
+
+    def refresh(self) -> None:
+        """Forget the cached commit log, to see commits made by other writers."""
+        self._cached = None
 
     def _log(self) -> list:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits).collect()
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err.getCondition() or "") or "Path does not exist" in str(err):
-                return []
-            raise
+        if self._cached is None:
+            try:
+                self._cached = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits).collect()
+            except AnalysisException as err:
+                if "PATH_NOT_FOUND" in str(err.getCondition() or "") or "Path does not exist" in str(err):
+                    self._cached = []
+                else:
+                    raise
+        return self._cached
 
     def _latest(self) -> dict[str, str]:
         latest: dict[str, tuple[int, str]] = {}
@@ -84,6 +96,7 @@ class TableStore:
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self._commits
         )
+        self._cached = None
 
     def _new_path(self, name: str) -> str:
         return f"{self.root}/{name}/{time.time_ns()}-{uuid.uuid4().hex[:12]}"
@@ -94,15 +107,18 @@ class TableStore:
         If any write fails nothing is published and readers keep seeing the
         previous versions.
         """
-        entries = []
-        for name, df in tables.items():
+        def write_one(name: str) -> tuple[str, str, str]:
             path = self._new_path(name)
-            writer = df.write.mode("errorifexists")
+            writer = tables[name].write.mode("errorifexists")
             parts = (partition_by or {}).get(name)
             if parts:
                 writer = writer.partitionBy(*parts)
             writer.parquet(path)
-            entries.append((name, path, "full"))
+            return name, path, "full"
+
+        # Independent tables are written as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=min(len(tables), WRITE_PARALLELISM) or 1) as pool:
+            entries = list(pool.map(write_one, list(tables)))
         self._commit(entries)
 
     def append(self, name: str, df: DataFrame, batch: str) -> bool:
