@@ -110,14 +110,14 @@ def error_code_by_model(alerts: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
 
-def _severity(level: Column) -> Column:
+def severity(level: Column) -> Column:
     rank = None
     for i, name in enumerate(LEVELS, start=1):
         rank = (F.when(level == name, F.lit(i)) if rank is None else rank.when(level == name, F.lit(i)))
     return rank
 
 
-def _level_name(rank: Column) -> Column:
+def level_name(rank: Column) -> Column:
     name = None
     for i, level in enumerate(LEVELS, start=1):
         name = (F.when(rank == i, F.lit(level)) if name is None else name.when(rank == i, F.lit(level)))
@@ -132,9 +132,9 @@ def open_alert_backlog(alerts: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("open_alerts"),
             F.min("timestamp").alias("oldest_open"),
-            F.max(_severity(F.col("security_level"))).alias("_worst"),
+            F.max(severity(F.col("security_level"))).alias("_worst"),
         )
-        .select("device_id", "open_alerts", "oldest_open", _level_name(F.col("_worst")).alias("worst_level"))
+        .select("device_id", "open_alerts", "oldest_open", level_name(F.col("_worst")).alias("worst_level"))
     )
 
 
