@@ -340,3 +340,40 @@ def approx_temperature_quantiles_by_city(spark: SparkSession, source_dir: str) -
 
 def approx_resolution_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return es.approx_resolution_percentiles(Sources(spark, source_dir).alerts)
+
+
+# Learned reports ------------------------------------------------------------
+
+def offline_device_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hearthwatch.plans import learning
+
+    s = Sources(spark, source_dir)
+    return learning.offline_device_classifier(s.devices, s.alerts, s.readings)
+
+
+def device_load_profile_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hearthwatch.plans import learning
+
+    return learning.device_load_profile_clusters(_fact(Sources(spark, source_dir)))
+
+
+def hourly_power_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hearthwatch.plans import learning
+
+    return learning.hourly_power_forecast(hourly_trend(spark, source_dir))
+
+
+# Dashboards -----------------------------------------------------------------
+
+def monitor_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hearthwatch.plans import dashboards
+
+    return dashboards.monitor_dashboard(
+        asset_inventory(spark, source_dir), top_postcodes(spark, source_dir), alert_summary(spark, source_dir)
+    )
+
+
+def analytics_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hearthwatch.plans import dashboards
+
+    return dashboards.analytics_dashboard(hourly_trend_filled(spark, source_dir), alert_distribution(spark, source_dir))
