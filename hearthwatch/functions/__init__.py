@@ -21,9 +21,11 @@ from hearthwatch.functions.time import (
     day_bucket,
     day_of_week,
     epoch_seconds,
+    exact_mean_rounded,
     fact_key,
     hour_bucket,
     hour_of_day,
+    micro_units,
     month_start,
     round_measure,
 )
@@ -34,9 +36,11 @@ __all__ = [
     "day_bucket",
     "day_of_week",
     "epoch_seconds",
+    "exact_mean_rounded",
     "fact_key",
     "hour_bucket",
     "hour_of_day",
+    "micro_units",
     "month_start",
     "normalize_code",
     "normalize_email",

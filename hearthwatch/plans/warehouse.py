@@ -18,7 +18,9 @@ from hearthwatch.functions import (
     day_of_week,
     fact_key,
     hour_bucket,
+    exact_mean_rounded,
     hour_of_day,
+    micro_units,
     round_measure,
 )
 
@@ -86,13 +88,15 @@ def _metric(name: str) -> Column:
 def reading_partials(readings: DataFrame, bucket: Column, bucket_name: str) -> DataFrame:
     """Mergeable per-device partial measures of readings over a time bucket.
 
-    ``readings`` counts non-null reading ids; temperature keeps sum and count,
-    plus min and max; power keeps its sum; motion its maximum.
+    ``readings`` counts non-null reading ids; temperature keeps sum and count
+    (also in exact millionths), plus min and max; power keeps its sum; motion its maximum.
     """
     return readings.groupBy("device_id", bucket.alias(bucket_name)).agg(
         F.count("reading_id").alias("readings"),
         F.sum(_metric(TEMPERATURE)).alias("temp_sum"),
         F.count(_metric(TEMPERATURE)).alias("temp_n"),
+        F.sum(micro_units(_metric(TEMPERATURE))).alias("temp_micro"),
+        F.count(micro_units(_metric(TEMPERATURE))).alias("temp_micro_n"),
         F.min(_metric(TEMPERATURE)).alias("temp_min"),
         F.max(_metric(TEMPERATURE)).alias("temp_max"),
         F.sum(_metric(POWER)).alias("power_sum"),
@@ -104,6 +108,11 @@ def _mean(total: Column, n: Column) -> Column:
     return F.when(n > 0, total / n)
 
 
+def fact_temperature() -> Column:
+    """The fact's mean temperature from partial columns, rounded to 2 places exactly."""
+    return exact_mean_rounded(F.col("temp_micro"), F.col("temp_micro_n"), F.col("temp_sum"), F.col("temp_n"), 2)
+
+
 def hourly_fact_from_partials(partials: DataFrame, pairs: DataFrame) -> DataFrame:
     """The fact from per-(device, hour) partials and device-room pair counts."""
     p = F.col("pairs")
@@ -117,7 +126,7 @@ def hourly_fact_from_partials(partials: DataFrame, pairs: DataFrame) -> DataFram
         hour_of_day(hour).alias("hour_of_day"),
         day_of_week(hour).alias("day_of_week"),
         (F.col("readings") * p).alias("total_readings_sent"),
-        round_measure(_mean(F.col("temp_sum"), F.col("temp_n")), 2).alias("avg_temperature_c"),
+        fact_temperature().alias("avg_temperature_c"),
         round_measure(F.col("power_sum") * p, 4).alias("total_power_kwh"),
         F.col("motion_max").alias("motion_triggered_count"),
     )

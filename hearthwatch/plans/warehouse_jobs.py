@@ -189,6 +189,8 @@ class IncrementalHourlyFact:
             F.sum("readings").alias("readings"),
             F.sum("temp_sum").alias("temp_sum"),
             F.sum("temp_n").alias("temp_n"),
+            F.sum("temp_micro").alias("temp_micro"),
+            F.sum("temp_micro_n").alias("temp_micro_n"),
             F.min("temp_min").alias("temp_min"),
             F.max("temp_max").alias("temp_max"),
             F.sum("power_sum").alias("power_sum"),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hearthwatch.functions import fact_key, hour_bucket, day_of_week, hour_of_day, round_measure
+from hearthwatch.functions import day_of_week, fact_key, hour_bucket, hour_of_day, round_measure
 from hearthwatch.plans import alerts as al
 from hearthwatch.plans import warehouse as wh
 from hearthwatch.plans.cleaning import clean
@@ -119,7 +119,7 @@ def hourly_fact_sink(store: TableStore, devices: DataFrame, rooms: DataFrame) ->
         return p.select(
             "device_id", "room_id", "event_hour",
             (F.col("readings") * F.col("pairs")).alias("readings"),
-            "temp_sum", "temp_n",
+            "temp_sum", "temp_n", "temp_micro", "temp_micro_n",
             (F.col("power_sum") * F.col("pairs")).alias("power_sum"),
             "motion_max",
         )
@@ -129,6 +129,8 @@ def hourly_fact_sink(store: TableStore, devices: DataFrame, rooms: DataFrame) ->
             F.sum("readings").alias("readings"),
             F.sum("temp_sum").alias("temp_sum"),
             F.sum("temp_n").alias("temp_n"),
+            F.sum("temp_micro").alias("temp_micro"),
+            F.sum("temp_micro_n").alias("temp_micro_n"),
             F.sum("power_sum").alias("power_sum"),
             F.max("motion_max").alias("motion_max"),
         )
@@ -139,7 +141,7 @@ def hourly_fact_sink(store: TableStore, devices: DataFrame, rooms: DataFrame) ->
             hour_of_day(hour).alias("hour_of_day"),
             day_of_week(hour).alias("day_of_week"),
             F.col("readings").cast("long").alias("total_readings_sent"),
-            round_measure(F.when(F.col("temp_n") > 0, F.col("temp_sum") / F.col("temp_n")), 2).alias("avg_temperature_c"),
+            wh.fact_temperature().alias("avg_temperature_c"),
             round_measure(F.col("power_sum"), 4).alias("total_power_kwh"),
             F.col("motion_max").alias("motion_triggered_count"),
         )
