@@ -13,8 +13,9 @@ from hearthwatch.functions import hour_bucket
 from hearthwatch.plans.alerts import resolution_minutes
 from hearthwatch.plans.warehouse import TEMPERATURE
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch (log2 of its buckets): a relative standard
+# error of about 1.04 / sqrt(2^14), under 1 %. Small sets are counted exactly.
+DISTINCT_LG_K = 14
 # Accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
@@ -26,7 +27,9 @@ def approx_devices_per_hour(readings: DataFrame) -> DataFrame:
         .groupBy(hour_bucket(F.col("timestamp")).alias("event_hour"))
         .agg(
             F.count(F.lit(1)).alias("readings"),
-            F.approx_count_distinct("device_id", DISTINCT_RSD).cast("double").alias("estimated_devices"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("device_id", DISTINCT_LG_K)).cast("double").alias(
+                "estimated_devices"
+            ),
         )
     )
 
