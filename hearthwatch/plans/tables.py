@@ -6,7 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthwatch.plans.cleaning import clean
 from hearthwatch.session import use_utc
-from hearthwatch.sources import read_source, stage
+from hearthwatch.sources import EVENT_SOURCES, read_source, stage
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer tasks than the session has.
+
+    A file written as one large row group is read by a single task, which then
+    parses every row alone. Such a scan is round-robin repartitioned to the
+    default parallelism; a scan of many files or row groups, as on a cluster,
+    already has enough tasks and is left as it is. Row order is not kept.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 class Sources:
@@ -17,13 +31,17 @@ class Sources:
     the files, so Catalyst prunes columns and pushes filters into each scan.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, spread: bool = True):
         use_utc(spark)
         self.spark = spark
         self.source_dir = source_dir
+        self.spread = spread
 
     def raw(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.source_dir, name)
+        df = read_source(self.spark, self.source_dir, name)
+        if self.spread and name in EVENT_SOURCES:
+            df = spread_small_scan(df)
+        return df
 
     def staged(self, name: str) -> DataFrame:
         return stage(self.raw(name), name)

@@ -94,31 +94,45 @@ def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str | None
             if "PATH_NOT_FOUND" in str(err.getCondition() or "") or "Path does not exist" in str(err):
                 continue
             raise
-        present = set(df.columns)
-        return df.select(
+        types = dict(df.dtypes)
+        wanted = list(SOURCE_COLUMNS.get(name, tuple(df.columns)))
+        wanted += [c for c in df.columns if c not in wanted]
+        if wanted == df.columns and all(t == "string" for t in types.values()):
+            return df
+        return df.selectExpr(
             *[
-                (F.col(c) if c in present else F.lit(None)).cast("string").alias(c)
-                for c in SOURCE_COLUMNS.get(name, tuple(df.columns))
-            ],
-            *[F.col(c).cast("string") for c in df.columns if c not in SOURCE_COLUMNS.get(name, ())],
+                (_quote(c) if types.get(c) == "string" else f"CAST({_quote(c)} AS STRING) AS {_quote(c)}")
+                if c in types
+                else f"CAST(NULL AS STRING) AS {_quote(c)}"
+                for c in wanted
+            ]
         )
     raise FileNotFoundError(f"source {name} not found in {source_dir}")
 
 
+def _quote(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """All-text staging frame of a raw source.
 
     Delimited sources get the NA tokens turned into NULL; event feeds keep
-    every value as it is. Padding, case and Unicode are never changed.
+    every value as it is. Padding, case and Unicode are never changed. Each
+    column is one SQL expression, so a wide table is staged in one projection.
     """
-    tokens = [F.lit(t) for t in NULL_TOKENS]
-    cols = []
+    tokens = ", ".join(_sql_text(t) for t in NULL_TOKENS)
+    exprs = []
     for c in df.columns:
-        text = F.col(c).cast("string")
+        text = f"CAST({_quote(c)} AS STRING)"
         if name in DELIMITED_SOURCES:
-            text = F.when(~text.isin(*tokens), text)
-        cols.append(text.alias(c))
-    return df.select(*cols)
+            text = f"CASE WHEN {text} IN ({tokens}) THEN NULL ELSE {text} END"
+        exprs.append(f"{text} AS {_quote(c)}")
+    return df.selectExpr(*exprs)
 
 
 def staged_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
