@@ -14,6 +14,7 @@ from hearthwatch.plans import quality as qa
 from hearthwatch.plans import reports as rp
 from hearthwatch.plans import warehouse as wh
 from hearthwatch.plans.tables import Sources
+from hearthwatch.session import shared_dir
 from hearthwatch.sources import SOURCES
 
 
@@ -128,8 +129,19 @@ def hourly_trend_resampled(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.hourly_trend_resampled(hourly_trend(spark, source_dir))
 
 
+def _materialised(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Write an intermediate once to the shared checkpoint folder and read it back.
+
+    Used for per-hour trend tables that the gap filler reads several times
+    (spine, end markers and one pass per column), so the fact behind them is
+    computed once and the lineage is cut.
+    """
+    shared_dir(spark)
+    return df.checkpoint(eager=True)
+
+
 def hourly_trend_filled(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.hourly_trend_filled(hourly_trend_resampled(spark, source_dir))
+    return rp.hourly_trend_filled(_materialised(spark, hourly_trend(spark, source_dir)))
 
 
 def missing_trend_hours(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -137,11 +149,13 @@ def missing_trend_hours(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def device_hourly_trend_filled(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.device_hourly_trend_filled(_fact(Sources(spark, source_dir)))
+    device_trend = rp.device_hourly_trend(_fact(Sources(spark, source_dir)))
+    return rp.device_hourly_trend_filled(_materialised(spark, device_trend))
 
 
 def city_hourly_trend_filled(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.city_hourly_trend_filled(_pairs(Sources(spark, source_dir)))
+    city_trend = rp.city_hourly_trend(_pairs(Sources(spark, source_dir)))
+    return rp.city_hourly_trend_filled(_materialised(spark, city_trend))
 
 
 def device_last_seen(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthwatch.functions import day_bucket, hour_of_day
-from hearthwatch.operators import interpolate_linear, latest_at_or_before, resample_hourly
+from hearthwatch.operators import fill_hourly, latest_at_or_before, resample_hourly
 from hearthwatch.plans.warehouse import (
     TEMPERATURE,
     device_room_pairs,
@@ -73,9 +73,13 @@ def hourly_trend_resampled(trend: DataFrame) -> DataFrame:
     return resample_hourly(trend, "event_hour", TREND_VALUES).orderBy("event_hour")
 
 
-def hourly_trend_filled(resampled: DataFrame) -> DataFrame:
-    """The regular trend with each column's gaps filled by straight-line interpolation."""
-    return interpolate_linear(resampled, "event_hour", TREND_VALUES).orderBy("event_hour")
+def hourly_trend_filled(trend: DataFrame) -> DataFrame:
+    """The regular trend with each column's gaps filled by straight-line interpolation.
+
+    ``trend`` is the hourly trend, regular or not; the filled series covers
+    every hour from its first to its last hour.
+    """
+    return fill_hourly(trend, "event_hour", TREND_VALUES).orderBy("event_hour")
 
 
 def missing_trend_hours(trend: DataFrame) -> DataFrame:
@@ -85,9 +89,9 @@ def missing_trend_hours(trend: DataFrame) -> DataFrame:
     return spine.where(F.col("_x").isNull()).select("event_hour").orderBy("event_hour")
 
 
-def device_hourly_trend_filled(fact: DataFrame) -> DataFrame:
-    """Per device, a regular hourly series of temperature and power with gaps interpolated."""
-    per_hour = (
+def device_hourly_trend(fact: DataFrame) -> DataFrame:
+    """Per device and hour (rooms merged): mean of fact temperatures and total power."""
+    return (
         fact.where(F.col("event_hour").isNotNull())
         .groupBy("device_id", "event_hour")
         .agg(
@@ -95,9 +99,15 @@ def device_hourly_trend_filled(fact: DataFrame) -> DataFrame:
             F.sum("total_power_kwh").alias("power_kwh"),
         )
     )
-    values = ["temperature_c", "power_kwh"]
-    regular = resample_hourly(per_hour, "event_hour", values, keys=["device_id"])
-    return interpolate_linear(regular, "event_hour", values, keys=["device_id"])
+
+
+def device_hourly_trend_filled(device_trend: DataFrame) -> DataFrame:
+    """Per device, a regular hourly series of temperature and power with gaps interpolated.
+
+    Windows run over known points only, so a device whose series spans decades
+    (a clock-reset reading) never buffers its whole series in one task.
+    """
+    return fill_hourly(device_trend, "event_hour", ["temperature_c", "power_kwh"], keys=["device_id"])
 
 
 def matched_pairs(fact: DataFrame, locations: DataFrame) -> DataFrame:
@@ -107,14 +117,17 @@ def matched_pairs(fact: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def city_hourly_trend_filled(pairs: DataFrame) -> DataFrame:
-    """Per city, a regular hourly trend of mean device temperature and total power, gaps interpolated."""
-    per_hour = pairs.groupBy("city", "event_hour").agg(
+def city_hourly_trend(pairs: DataFrame) -> DataFrame:
+    """Per city and hour: unweighted mean of device temperatures and total power."""
+    return pairs.groupBy("city", "event_hour").agg(
         F.avg("avg_temperature_c").alias("average_temp"),
         F.sum("total_power_kwh").alias("aggregate_power"),
     )
-    regular = resample_hourly(per_hour, "event_hour", TREND_VALUES, keys=["city"])
-    return interpolate_linear(regular, "event_hour", TREND_VALUES, keys=["city"])
+
+
+def city_hourly_trend_filled(city_trend: DataFrame) -> DataFrame:
+    """Per city, a regular hourly trend with each column's gaps interpolated within the city."""
+    return fill_hourly(city_trend, "event_hour", TREND_VALUES, keys=["city"])
 
 
 def property_hourly_energy(pairs: DataFrame) -> DataFrame:

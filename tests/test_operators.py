@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from hearthwatch.operators import interpolate_linear, latest_at_or_before, resample_hourly, sessionize
+from hearthwatch.operators import fill_hourly, interpolate_linear, latest_at_or_before, resample_hourly, sessionize
 
 
 def hours(n):
@@ -34,15 +34,21 @@ def brute_fill(ts, vs):
 
 def test_interpolation_matches_brute_force(spark):
     rnd = random.Random(5)
-    rows = []
+    rows, sparse = [], []
     expected = {}
     for key in ("a", "b", None):
         ts = hours(60)
         vs = [None if rnd.random() < 0.5 else round(rnd.uniform(-10, 10), 3) for _ in ts]
         rows += [(key, t, v) for t, v in zip(ts, vs)]
+        # The hourly filler also accepts series with missing hours; first and last stay.
+        sparse += [(key, t, v) for i, (t, v) in enumerate(zip(ts, vs)) if v is not None or i in (0, 59) or rnd.random() < 0.3]
         expected[key] = brute_fill(ts, vs)
     df = spark.createDataFrame(rows, "k string, t timestamp, v double")
-    got = interpolate_linear(df, "t", ["v"], keys=["k"]).collect()
+    check_filled(interpolate_linear(df, "t", ["v"], keys=["k"]).collect(), expected)
+    check_filled(fill_hourly(spark.createDataFrame(sparse, df.schema), "t", ["v"], keys=["k"]).collect(), expected)
+
+
+def check_filled(got, expected):
     by_key = {}
     for r in sorted(got, key=lambda r: (str(r.k), r.t)):
         by_key.setdefault(r.k, []).append(r.v)
