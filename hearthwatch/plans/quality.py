@@ -42,15 +42,22 @@ def _stack(parts: list[DataFrame]) -> DataFrame:
 
 
 def orphan_references(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str, name: str) -> DataFrame:
-    """One row: child rows, NULL references and references to no parent key."""
+    """One row: child rows, NULL references and references to no parent key.
+
+    Child rows are counted per reference value first, so a value that a third
+    of all rows share is one partial count per task, and only distinct values
+    meet the parent keys in the join.
+    """
     keys = parent.where(F.col(parent_col).isNotNull()).select(F.col(parent_col).alias("_ref")).distinct()
-    marked = child.select(F.col(child_col).alias("_ref")).join(
-        keys.withColumn("_known", F.lit(True)), "_ref", "left"
-    )
+    per_ref = child.groupBy(F.col(child_col).alias("_ref")).agg(F.count(F.lit(1)).alias("_n"))
+    marked = per_ref.join(keys.withColumn("_known", F.lit(True)), "_ref", "left")
+    n = F.col("_n")
     return marked.agg(
-        F.count(F.lit(1)).alias("child_rows"),
-        F.count_if(F.col("_ref").isNull()).alias("null_refs"),
-        F.count_if(F.col("_ref").isNotNull() & F.col("_known").isNull()).alias("orphan_rows"),
+        F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("child_rows"),
+        F.coalesce(F.sum(F.when(F.col("_ref").isNull(), n)), F.lit(0)).cast("long").alias("null_refs"),
+        F.coalesce(F.sum(F.when(F.col("_ref").isNotNull() & F.col("_known").isNull(), n)), F.lit(0))
+        .cast("long")
+        .alias("orphan_rows"),
     ).select(F.lit(name).alias("relationship"), "child_rows", "null_refs", "orphan_rows")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Tables of one publish written at the same time.
-WRITE_PARALLELISM = 4
+WRITE_PARALLELISM = 8
 
 COMMIT_SCHEMA = T.StructType(
     [
