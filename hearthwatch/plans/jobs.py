@@ -158,6 +158,11 @@ def city_hourly_trend_filled(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.city_hourly_trend_filled(_materialised(spark, city_trend))
 
 
+def device_reporting_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return rp.device_reporting_gaps(s.readings, s.devices)
+
+
 def device_last_seen(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     return rp.device_last_seen(s.devices, s.readings)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthwatch.functions import day_bucket, hour_of_day
-from hearthwatch.operators import fill_hourly, latest_at_or_before, resample_hourly
+from hearthwatch.operators import fill_hourly, latest_at_or_before, resample_hourly, sessionize
 from hearthwatch.plans.warehouse import (
     TEMPERATURE,
     device_room_pairs,
@@ -384,3 +384,42 @@ def conflicting_readings(readings: DataFrame) -> DataFrame:
 def dedupe_telemetry_readings(readings: DataFrame) -> DataFrame:
     """Each distinct reading row once; same-id rows with other content all stay."""
     return readings.dropDuplicates()
+
+
+def device_reporting_gaps(readings: DataFrame, devices: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """Per registered device: bursts of readings and the silences between them.
+
+    Readings of a device closer than ``gap_minutes`` to the previous one form
+    a burst; the silence after a burst lasts until the next burst starts.
+    Columns: ``reporting_bursts`` (0 without readings), ``silences``,
+    ``longest_silence_hours`` (NULL with fewer than two bursts) and
+    ``last_reading``. Bursts come from the skew-safe sessionizer, so a device
+    sending a large share of all readings never fills one window partition.
+    """
+    bursts = sessionize(
+        readings.where(F.col("timestamp").isNotNull()),
+        keys=["device_id"],
+        time_col="timestamp",
+        gap_seconds=gap_minutes * 60,
+        counts={"readings": F.lit(1)},
+    )
+    w = Window.partitionBy("device_id").orderBy("session_start")
+    silence = (F.unix_seconds(F.lead("session_start").over(w)) - F.unix_seconds(F.col("session_end"))) / F.lit(3600.0)
+    per_device = (
+        bursts.select("device_id", "session_start", "session_end", silence.alias("_silence"))
+        .groupBy("device_id")
+        .agg(
+            F.count(F.lit(1)).alias("reporting_bursts"),
+            F.count("_silence").alias("silences"),
+            F.max("_silence").alias("longest_silence_hours"),
+            F.max("session_end").alias("last_reading"),
+        )
+    )
+    registered = devices.where(F.col("device_id").isNotNull()).select("device_id").distinct()
+    return registered.join(per_device, "device_id", "left").select(
+        "device_id",
+        F.coalesce(F.col("reporting_bursts"), F.lit(0)).cast("long").alias("reporting_bursts"),
+        F.coalesce(F.col("silences"), F.lit(0)).cast("long").alias("silences"),
+        "longest_silence_hours",
+        "last_reading",
+    )

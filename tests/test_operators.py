@@ -120,3 +120,20 @@ def test_asof_picks_latest_at_or_before_with_tie_break(spark):
         ("A", dt.datetime(2024, 1, 3), 3.0),
         ("B", dt.datetime(2024, 1, 1), None),
     ]
+
+
+def test_device_reporting_gaps_against_brute_force(spark):
+    from hearthwatch.plans.reports import device_reporting_gaps
+
+    base = dt.datetime(2024, 1, 1, 23)
+    offsets = {"d1": [0, 30, 180, 190, 1500], "d2": [], "d3": [5]}
+    readings = [(d, base + dt.timedelta(minutes=m)) for d, ms in offsets.items() for m in ms]
+    readings.append(("d9", base))  # a device in no register row
+    rdf = spark.createDataFrame(readings, "device_id string, timestamp timestamp")
+    ddf = spark.createDataFrame([(d,) for d in offsets] + [("d1",)], "device_id string")
+    got = {r.device_id: tuple(r)[1:] for r in device_reporting_gaps(rdf, ddf).collect()}
+    assert got == {
+        "d1": (3, 2, (1500 - 190) / 60, base + dt.timedelta(minutes=1500)),
+        "d2": (0, 0, None, None),
+        "d3": (1, 0, None, base + dt.timedelta(minutes=5)),
+    }
