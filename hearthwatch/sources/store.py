@@ -12,12 +12,16 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Batch label prefix of a compacted snapshot.
+SNAPSHOT = "snapshot-through-"
+
 # Tables of one publish written at the same time.
 WRITE_PARALLELISM = 8
 
@@ -80,17 +84,42 @@ class TableStore:
 
     def batches(self, name: str) -> list[str]:
         """Committed batch labels of an append-only table (see :meth:`append`)."""
-        return sorted({r.batch for r in self._log() if r.name == name})
+        return sorted({r.batch for r in self._log() if r.name == name and not r.batch.startswith(SNAPSHOT)})
 
     def read_appended(self, name: str) -> DataFrame | None:
-        """All committed batches of an append-only table, or None when there are none."""
-        paths = sorted({r.path for r in self._log() if r.name == name})
+        """All committed batches of an append-only table, or None when there are none.
+
+        After a compaction, its snapshot stands for every batch committed
+        before it.
+        """
+        rows = [r for r in self._log() if r.name == name]
+        snapshots = [r for r in rows if r.batch.startswith(SNAPSHOT)]
+        if snapshots:
+            latest = max(snapshots, key=lambda r: r.version)
+            rows = [latest] + [r for r in rows if r.version > latest.version and not r.batch.startswith(SNAPSHOT)]
+        paths = sorted({r.path for r in rows})
         if not paths:
             return None
         return self.spark.read.parquet(*paths)
 
-    def _commit(self, entries: list[tuple[str, str, str]]) -> None:
-        version = time.time_ns()
+    def compact(self, name: str, fold: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the batches of an append-only table by one folded snapshot.
+
+        ``fold`` turns the table as read now into an equivalent, smaller
+        table with the same columns. Batches committed while the snapshot is
+        written stay visible beside it.
+        """
+        self.refresh()
+        current = self.read_appended(name)
+        if current is None:
+            return
+        covered = max(r.version for r in self._log() if r.name == name)
+        path = self._new_path(name)
+        fold(current).write.mode("errorifexists").parquet(path)
+        self._commit([(name, path, f"{SNAPSHOT}{covered}")], version=covered)
+
+    def _commit(self, entries: list[tuple[str, str, str]], version: int | None = None) -> None:
+        version = time.time_ns() if version is None else version
         rows = [(name, path, version, batch) for name, path, batch in entries]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self._commits

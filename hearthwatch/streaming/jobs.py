@@ -124,8 +124,8 @@ def hourly_fact_sink(store: TableStore, devices: DataFrame, rooms: DataFrame) ->
             "motion_max",
         )
 
-    def combine(log: DataFrame) -> DataFrame:
-        agg = log.groupBy("device_id", "room_id", "event_hour").agg(
+    def merge(log: DataFrame) -> DataFrame:
+        return log.groupBy("device_id", "room_id", "event_hour").agg(
             F.sum("readings").alias("readings"),
             F.sum("temp_sum").alias("temp_sum"),
             F.sum("temp_n").alias("temp_n"),
@@ -134,6 +134,8 @@ def hourly_fact_sink(store: TableStore, devices: DataFrame, rooms: DataFrame) ->
             F.sum("power_sum").alias("power_sum"),
             F.max("motion_max").alias("motion_max"),
         )
+
+    def finish(agg: DataFrame) -> DataFrame:
         hour = F.col("event_hour")
         return agg.select(
             fact_key(F.col("device_id"), hour).alias("fact_key"),
@@ -146,7 +148,7 @@ def hourly_fact_sink(store: TableStore, devices: DataFrame, rooms: DataFrame) ->
             F.col("motion_max").alias("motion_triggered_count"),
         )
 
-    return PartialAggregateSink(store, "hourly_fact", partial, combine)
+    return PartialAggregateSink(store, "hourly_fact", partial, merge, finish)
 
 
 def device_last_seen_sink(store: TableStore) -> PartialAggregateSink:
@@ -157,12 +159,12 @@ def device_last_seen_sink(store: TableStore) -> PartialAggregateSink:
             F.count(F.lit(1)).alias("readings"), F.max("timestamp").alias("last_seen")
         )
 
-    def combine(log: DataFrame) -> DataFrame:
+    def merge(log: DataFrame) -> DataFrame:
         return log.groupBy("device_id").agg(
             F.sum("readings").cast("long").alias("readings"), F.max("last_seen").alias("last_seen")
         )
 
-    return PartialAggregateSink(store, "device_last_seen", partial, combine)
+    return PartialAggregateSink(store, "device_last_seen", partial, merge, lambda merged: merged)
 
 
 def alert_summary_sink(store: TableStore) -> PartialAggregateSink:
@@ -174,13 +176,13 @@ def alert_summary_sink(store: TableStore) -> PartialAggregateSink:
             F.count_if(F.col("resolved_at").isNull()).alias("active_unresolved"),
         )
 
-    def combine(log: DataFrame) -> DataFrame:
+    def merge(log: DataFrame) -> DataFrame:
         return log.groupBy("security_level").agg(
             F.sum("alert_count").cast("long").alias("alert_count"),
             F.sum("active_unresolved").cast("long").alias("active_unresolved"),
         )
 
-    return PartialAggregateSink(store, "alert_summary", partial, combine)
+    return PartialAggregateSink(store, "alert_summary", partial, merge, lambda merged: merged)
 
 
 def open_alerts_sink(store: TableStore) -> PartialAggregateSink:
@@ -197,14 +199,17 @@ def open_alerts_sink(store: TableStore) -> PartialAggregateSink:
             )
         )
 
-    def combine(log: DataFrame) -> DataFrame:
+    def merge(log: DataFrame) -> DataFrame:
         return log.groupBy("device_id").agg(
             F.sum("open_alerts").cast("long").alias("open_alerts"),
             F.min("oldest_open").alias("oldest_open"),
-            al.level_name(F.max("worst")).alias("worst_level"),
+            F.max("worst").alias("worst"),
         )
 
-    return PartialAggregateSink(store, "open_alerts", partial, combine)
+    def finish(merged: DataFrame) -> DataFrame:
+        return merged.select("device_id", "open_alerts", "oldest_open", al.level_name(F.col("worst")).alias("worst_level"))
+
+    return PartialAggregateSink(store, "open_alerts", partial, merge, finish)
 
 
 def run_aggregate(stream: DataFrame, sink: PartialAggregateSink, run: StreamRun, available_now: bool = True) -> StreamingQuery:

@@ -13,10 +13,12 @@ class PartialAggregateSink:
     """Keeps a running aggregate as a log of per-batch partials.
 
     Each micro-batch is reduced by ``partial`` and appended to the store under
-    its batch id, once: a batch replayed after a restart is skipped. The
-    current table is ``combine`` over all committed partials, so late rows of
-    any age simply add to their own key and nothing is held in streaming
-    state.
+    its batch id, once: a batch replayed after a restart is skipped. ``merge``
+    folds partials into one per key (keeping the partial columns) and
+    ``finish`` turns merged partials into the result, so the current table is
+    ``finish(merge(all partials))``: late rows of any age simply add to their
+    own key and nothing is held in streaming state. :meth:`compact` replaces
+    the partials read so far by their merge.
     """
 
     def __init__(
@@ -24,12 +26,14 @@ class PartialAggregateSink:
         store: TableStore,
         name: str,
         partial: Callable[[DataFrame], DataFrame],
-        combine: Callable[[DataFrame], DataFrame],
+        merge: Callable[[DataFrame], DataFrame],
+        finish: Callable[[DataFrame], DataFrame],
     ):
         self.store = store
         self.name = name
         self.partial = partial
-        self.combine = combine
+        self.merge = merge
+        self.finish = finish
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.store.refresh()
@@ -39,4 +43,8 @@ class PartialAggregateSink:
         """The combined table over every committed batch, or None before the first batch."""
         self.store.refresh()
         log = self.store.read_appended(self.name)
-        return None if log is None else self.combine(log)
+        return None if log is None else self.finish(self.merge(log))
+
+    def compact(self) -> None:
+        """Fold every committed partial into one per key, so reads stay cheap on long streams."""
+        self.store.compact(self.name, self.merge)

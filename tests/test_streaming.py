@@ -97,3 +97,20 @@ def test_device_last_seen_stream(spark, sf_small, scratch_dir):
     expected = s.readings.groupBy("device_id").agg(F.count(F.lit(1)).alias("readings"), F.max("timestamp").alias("last_seen"))
     assert rows(sink.current()) == rows(expected)
 
+
+
+def test_compaction_keeps_the_running_table(spark, sf_small, scratch_dir):
+    s = Sources(spark, sf_small)
+    landing = f"{scratch_dir}/landing"
+    land_in_parts(spark, s, "device_alert_logs", f"{landing}/first", 2)
+    run = st.StreamRun(f"{scratch_dir}/run")
+    sink = st.open_alerts_sink(run.store(spark))
+    st.run_aggregate(st.read_stream(spark, f"{landing}/*/*", "device_alert_logs", max_files_per_trigger=1), sink, run).awaitTermination()
+    before = rows(sink.current())
+    sink.compact()
+    assert rows(sink.current()) == before
+    # More files arrive after the compaction; the restarted stream adds them beside the snapshot.
+    land_in_parts(spark, s, "device_alert_logs", f"{landing}/second", 2)
+    st.run_aggregate(st.read_stream(spark, f"{landing}/*/*", "device_alert_logs", max_files_per_trigger=1), sink, run).awaitTermination()
+    doubled = s.alerts.unionByName(s.alerts)
+    assert rows(sink.current()) == rows(al.open_alert_backlog(doubled))
