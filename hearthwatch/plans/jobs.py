@@ -210,6 +210,11 @@ def energy_cost_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.energy_cost_estimate(_pairs(s), s.tariffs)
 
 
+def tariff_peak_energy_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return rp.tariff_peak_energy_share(_pairs(s), s.tariffs)
+
+
 def tier_energy_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     return rp.tier_energy_usage(_fact(s), s.rooms, s.properties, s.customers)

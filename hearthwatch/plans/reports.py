@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthwatch.functions import day_bucket, hour_of_day
+from hearthwatch.functions import day_bucket, hour_of_day, month_start
 from hearthwatch.operators import fill_hourly, latest_at_or_before, resample_hourly, sessionize
 from hearthwatch.plans.warehouse import (
     TEMPERATURE,
@@ -423,3 +423,34 @@ def device_reporting_gaps(readings: DataFrame, devices: DataFrame, gap_minutes:
         "longest_silence_hours",
         "last_reading",
     )
+
+
+def tariff_peak_energy_share(pairs: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Per property and month: energy, energy used under a peak-priced tariff, and its share.
+
+    The tariff in force at each hour is chosen as in :func:`energy_cost_estimate`
+    (latest start at or before the hour among tariffs with a readable rate,
+    ties to the greatest id). ``unpriced_kwh`` is energy with no tariff or an
+    unreadable peak flag; ``peak_share`` is peak energy over priced energy,
+    NULL when nothing was priced.
+    """
+    hourly = (
+        pairs.where(F.col("total_power_kwh").isNotNull())
+        .groupBy("property_id", "postal_code", "event_hour")
+        .agg(F.sum("total_power_kwh").alias("kwh"))
+    )
+    rates = tariffs.where(F.col("rate_per_kwh").isNotNull()).select(
+        "postal_code", "tariff_id", "is_peak_pricing",
+        F.col("effective_from").cast("timestamp").alias("effective_from"),
+    )
+    priced = latest_at_or_before(
+        hourly, rates, "postal_code", F.col("event_hour"), "effective_from", "tariff_id", ["is_peak_pricing"]
+    )
+    peak = F.col("is_peak_pricing")
+    out = priced.groupBy("property_id", month_start(F.col("event_hour")).alias("month")).agg(
+        F.sum("kwh").alias("kwh"),
+        F.coalesce(F.sum(F.when(peak, F.col("kwh"))), F.lit(0.0)).alias("peak_kwh"),
+        F.coalesce(F.sum(F.when(peak.isNull(), F.col("kwh"))), F.lit(0.0)).alias("unpriced_kwh"),
+    )
+    priced_kwh = F.col("kwh") - F.col("unpriced_kwh")
+    return out.withColumn("peak_share", F.when(priced_kwh > 0, F.col("peak_kwh") / priced_kwh))

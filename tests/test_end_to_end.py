@@ -126,3 +126,10 @@ def test_strict_failure_leaves_previous_core(spark, folder, scratch_dir):
         w.build_core()
     assert w.table("core.rooms").count() == before
     assert w.table("core.rooms").where(F.col("floor_number") == 0).count() == 1
+
+
+def test_peak_energy_share_follows_the_tariff_in_force(spark, folder):
+    rows = {r.property_id: r for r in jobs.tariff_peak_energy_share(spark, folder).collect()}
+    # p1's 2 kWh fall under t1 (off-peak); p2's 10 kWh under t2, whose peak flag '1' is unreadable.
+    assert (rows["p1"].kwh, rows["p1"].peak_kwh, rows["p1"].unpriced_kwh, rows["p1"].peak_share) == (2.0, 0.0, 0.0, 0.0)
+    assert (rows["p2"].kwh, rows["p2"].peak_kwh, rows["p2"].unpriced_kwh, rows["p2"].peak_share) == (10.0, 0.0, 10.0, None)
