@@ -38,6 +38,8 @@ def default_store(spark: SparkSession, source_dir: str, kind: str = "warehouse")
 
 
 def _counts(store: TableStore, names: list[tuple[str, str]]) -> DataFrame:
+    if not names:
+        return store.spark.createDataFrame([], "table_name string, row_count bigint")
     parts = [
         store.read(stored).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(label).alias("table_name"), "row_count"

@@ -81,8 +81,10 @@ def fixture_rows() -> dict[str, list[tuple]]:
     return r
 
 
-def write_parquet(spark: SparkSession, folder: str) -> None:
+def write_parquet(spark: SparkSession, folder: str, skip: tuple[str, ...] = ()) -> None:
     for name, rows in fixture_rows().items():
+        if name in skip:
+            continue
         schema = T.StructType([T.StructField(c, T.StringType()) for c in SOURCE_COLUMNS[name]])
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
 

@@ -133,3 +133,16 @@ def test_peak_energy_share_follows_the_tariff_in_force(spark, folder):
     # p1's 2 kWh fall under t1 (off-peak); p2's 10 kWh under t2, whose peak flag '1' is unreadable.
     assert (rows["p1"].kwh, rows["p1"].peak_kwh, rows["p1"].unpriced_kwh, rows["p1"].peak_share) == (2.0, 0.0, 0.0, 0.0)
     assert (rows["p2"].kwh, rows["p2"].peak_kwh, rows["p2"].unpriced_kwh, rows["p2"].peak_share) == (10.0, 0.0, 10.0, None)
+
+
+def test_staging_skips_missing_sources_and_keeps_earlier_tables(spark, folder, scratch_dir):
+    store = warehouse_jobs.default_store(spark, f"{scratch_dir}/partial")
+    w = warehouse_jobs.Warehouse(spark, store)
+    assert w.stage(f"{scratch_dir}/no-such-folder").count() == 0
+    first = {r.table_name: r.row_count for r in w.stage(folder).collect()}
+    assert first["rooms"] == 3 and len(first) == 9
+    # A later delivery without the rooms export: rooms keeps its earlier staging table.
+    partial = f"{scratch_dir}/partial-delivery"
+    write_parquet(spark, partial, skip=("rooms",))
+    again = {r.table_name: r.row_count for r in w.stage(partial).collect()}
+    assert again["rooms"] == 3 and len(again) == 9
