@@ -102,6 +102,13 @@ class TableStore:
             return None
         return self.spark.read.parquet(*paths)
 
+    def pending(self, name: str) -> int:
+        """Batches of an append-only table committed since its latest snapshot."""
+        rows = [r for r in self._log() if r.name == name]
+        snaps = [r.version for r in rows if r.batch.startswith(SNAPSHOT)]
+        since = max(snaps) if snaps else -1
+        return sum(1 for r in rows if r.version > since and not r.batch.startswith(SNAPSHOT))
+
     def compact(self, name: str, fold: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the batches of an append-only table by one folded snapshot.
 

@@ -254,6 +254,7 @@ def _aggregate(spark: SparkSession, source_dir: str, job: str, source: str, make
     run = _folder_run(spark, source_dir, job)
     sink = make_sink(run.store(spark))
     _wait(run_aggregate(read_stream(spark, landing_glob(source_dir, source), source), sink, run))
+    sink.compact_if_due()
     current = sink.current()
     if current is None:
         raise RuntimeError(f"stream {job} consumed no batch")

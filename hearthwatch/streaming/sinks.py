@@ -48,3 +48,11 @@ class PartialAggregateSink:
     def compact(self) -> None:
         """Fold every committed partial into one per key, so reads stay cheap on long streams."""
         self.store.compact(self.name, self.merge)
+
+    def compact_if_due(self, max_batches: int = 64) -> bool:
+        """Compact once more than ``max_batches`` batches arrived since the last snapshot."""
+        self.store.refresh()
+        if self.store.pending(self.name) > max_batches:
+            self.compact()
+            return True
+        return False

@@ -28,3 +28,16 @@ def test_append_is_idempotent_per_batch(spark, scratch_dir):
     assert store.read_appended("log").count() == 5
     other = TableStore(spark, f"{scratch_dir}/store")
     assert other.batches("log") == ["batch-1", "batch-2"]
+
+
+def test_compaction_counts_pending_batches(spark, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/store")
+    for i in range(3):
+        store.append("log", spark.range(i + 1), f"batch-{i}")
+    assert store.pending("log") == 3
+    store.compact("log", lambda df: df.groupBy().count())
+    assert store.pending("log") == 0
+    assert store.read_appended("log").collect()[0][0] == 6
+    store.append("log", spark.range(2), "batch-3")
+    assert store.pending("log") == 1
+    assert store.read_appended("log").count() == 3
