@@ -193,3 +193,31 @@ def alerts_near_power_spikes(alerts: DataFrame, fact: DataFrame) -> DataFrame:
         .join(prev, (spikes.device_id == prev._d2) & (spikes.alert_hour == prev._h2), "left")
         .select("alert_id", "device_id", "alert_hour", "power_same_hour", "power_prev_hour")
     )
+
+
+def firmware_patch_exposure(dim_devices: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per device model: devices without a critical-patch firmware and the alerts they raise.
+
+    A device is exposed when none of its dimension rows runs a firmware marked
+    as a critical patch (unknown firmware counts as not patched). Alerts are
+    counted per device first and credited to each model the device is listed
+    under. ``exposed_share`` is exposed devices over devices.
+    """
+    per_device = dim_devices.groupBy("device_model", "device_id").agg(
+        F.max(F.coalesce(F.col("running_critical_patch"), F.lit(False)).cast("int")).alias("_patched")
+    )
+    counts = alerts.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("_alerts"), F.count_if(_level_is("Critical")).alias("_critical")
+    )
+    exposed = F.col("_patched") == 0
+    out = (
+        per_device.join(counts, "device_id", "left")
+        .groupBy("device_model")
+        .agg(
+            F.count("device_id").alias("devices"),
+            F.count_if(exposed).alias("exposed_devices"),
+            F.coalesce(F.sum(F.when(exposed, F.col("_alerts"))), F.lit(0)).cast("long").alias("exposed_alerts"),
+            F.coalesce(F.sum(F.when(exposed, F.col("_critical"))), F.lit(0)).cast("long").alias("exposed_critical_alerts"),
+        )
+    )
+    return out.withColumn("exposed_share", F.try_divide(F.col("exposed_devices"), F.col("devices")))

@@ -286,6 +286,11 @@ def device_model_health(spark: SparkSession, source_dir: str) -> DataFrame:
     return al.device_model_health(s.devices, s.alerts)
 
 
+def firmware_patch_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return al.firmware_patch_exposure(wh.dim_devices(s.devices, s.firmware), s.alerts)
+
+
 def alerts_near_power_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     return al.alerts_near_power_spikes(s.alerts, _fact(s))

@@ -146,3 +146,9 @@ def test_staging_skips_missing_sources_and_keeps_earlier_tables(spark, folder, s
     write_parquet(spark, partial, skip=("rooms",))
     again = {r.table_name: r.row_count for r in w.stage(partial).collect()}
     assert again["rooms"] == 3 and len(again) == 9
+
+
+def test_firmware_patch_exposure(spark, folder):
+    rows = {r.device_model: tuple(r)[1:] for r in jobs.firmware_patch_exposure(spark, folder).collect()}
+    # f1 is a critical patch; d2 runs the unknown f9 and raised the two Info alerts.
+    assert rows == {"Hub": (1, 0, 0, 0, 0.0), "Plug": (2, 1, 2, 0, 0.5), "Therm": (1, 0, 0, 0, 0.0)}
