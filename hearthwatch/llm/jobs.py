@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthwatch.llm import bpe, packing, sharding
+from hearthwatch.llm import bpe, minhash, packing, sharding
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -37,3 +37,8 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return packing.packed_documents(
         table(spark, source_dir, "documents"), tokenizer_file("word_bpe_49k.json").decode()
     )
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's group of near copies: three-word shingle sets at least 85 % alike."""
+    return minhash.near_duplicates(table(spark, source_dir, "documents"), width=3, percent=85)
