@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthwatch.llm import bpe, minhash, packing, sharding
+from hearthwatch.llm import bpe, minhash, packing, repeats, sharding
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -42,3 +42,8 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's group of near copies: three-word shingle sets at least 85 % alike."""
     return minhash.near_duplicates(table(spark, source_dir, "documents"), width=3, percent=85)
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document once passages of 100 bytes or more that also start earlier are removed."""
+    return repeats.repeat_digests(table(spark, source_dir, "documents"))
