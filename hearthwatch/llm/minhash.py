@@ -5,11 +5,13 @@
    a band share a bucket. Each bucket's smallest document is its pivot, and every
    other member is compared with the pivot only, so a bucket of any size costs one
    comparison per member.
-3. Two members that are not linked through a pivot may still be linked with each
-   other. Such pairs must share one of the first shingles of both sets, when
-   shingles foreign to the pivot come first. Only pairs that share one early
-   enough, and whose packed minima agree in enough bits, are compared.
-4. Connected groups of all confirmed links are the components.
+3. Where that leaves members unlinked, all are compared once more, with the member
+   most like the pivot: in a family of edited copies, that is one with few edits.
+4. Two members that are linked with neither may still be linked with each other.
+   Such pairs must share one of the first shingles of both sets, when shingles
+   foreign to the second pivot come first. Only pairs that share one early enough,
+   and whose packed minima agree in enough bits, are compared.
+5. Connected groups of all confirmed links are the components.
 """
 
 from __future__ import annotations
@@ -123,7 +125,7 @@ def estimated(a: Column, b: Column, minima: int) -> Column:
 def compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Compare the whole shingle sets of ``a`` and ``b`` in every pair of document ids.
 
-    Returns ``a``, ``b``, ``linked`` and the first shingles of a (``early``) and
+    Returns ``a``, ``b``, ``alike`` (their similarity), ``linked`` and the first shingles of a (``early``) and
     its set size ``n``, where shingles that b lacks come first, then all in the
     order of their hashes. Each text travels once for every pair it is ``a`` of,
     and once for every part of the pairs it is ``b`` of; a task holds two sets.
@@ -152,15 +154,15 @@ def compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
                 known = np.isin(found, head, assume_unique=True)
                 common = int(known.sum())
                 first = np.concatenate([found[~known], found[known]])[: len(found) - len(found) * percent // 100 + 1]
-                linked = 100 * common >= percent * (len(found) + len(head) - common)
-                out.append((a, b, linked, len(found), _signed(first)))
-            columns = list(zip(*out)) or [()] * 5
-            types = (pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.list_(pa.int64()))
+                either = len(found) + len(head) - common
+                out.append((a, b, common / either, 100 * common >= percent * either, len(found), _signed(first)))
+            columns = list(zip(*out)) or [()] * 6
+            types = (pa.int64(), pa.int64(), pa.float64(), pa.bool_(), pa.int64(), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types)], ["a", "b", "linked", "n", "early"]
+                [pa.array(c, t) for c, t in zip(columns, types)], ["a", "b", "alike", "linked", "n", "early"]
             )
 
-    return rows.mapInArrow(compare, "a long, b long, linked boolean, n long, early array<long>")
+    return rows.mapInArrow(compare, "a long, b long, alike double, linked boolean, n long, early array<long>")
 
 
 def _between_members(stars: DataFrame, groups: DataFrame, codes: DataFrame, percent: int) -> DataFrame:
@@ -216,9 +218,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     banded = classes.select("doc_id", F.explode("bands").alias("band"))
     pivots = banded.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
     pairs = banded.join(pivots, "band").where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct()
-    stars = saved(compared(pairs, docs, width, percent))
-    links = stars.where("linked").select("a", "b")
-    more = compared(_between_members(stars, linked_groups(links), classes, percent), docs, width, percent)
+    near = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = saved(docs.select(F.col("doc_id").cast("long"), "text").join(near, "doc_id", "left_semi"))
+    stars = saved(compared(pairs, texts, width, percent))
+    open_pivots = (
+        stars.groupBy("b")
+        .agg(F.max(F.struct("alike", "a"))["a"].alias("best"), F.min("linked").alias("settled"))
+        .where("not settled")
+    )
+    again = stars.join(open_pivots, "b").select("a", "best").union(open_pivots.select("b", "best"))
+    again = again.where("a <> best").distinct().withColumnRenamed("best", "b")
+    second = saved(compared(again, texts, width, percent))
+    links = stars.union(second).where("linked").select("a", "b")
+    more = compared(_between_members(second, linked_groups(links), classes, percent), texts, width, percent)
     groups = linked_groups(links.union(more.where("linked").select("a", "b")))
     named = first.join(groups, F.col("class_id") == F.col("id"), "left").select(
         "set_key", F.coalesce("component_id", "class_id").alias("component_id")

@@ -5,11 +5,12 @@ A sampled suffix comparison, cut off at the depth that matters:
 1. Triples are named, then triples of names, until a name stands for a whole
    100-byte string: 4 bytes, 12, 36, 100. Names are 64-bit hashes, so equal
    strings get equal names in every task without a common sort.
-2. Each string is filed under its sample, the smallest 12-byte name inside it.
+2. Each string is filed under its sample, the smallest 36-byte name inside it.
    Equal strings have equal samples, and neighbouring strings mostly share one,
-   so a run of about 45 consecutive strings is a single row.
-3. Runs with a sample that occurs once in the corpus are settled. Of equal runs,
-   all but the first repeat it whole.
+   so a run of about 33 consecutive strings is a single row.
+3. Strings that already started earlier in the same text are settled there, and
+   so are runs whose sample occurs once in the corpus. Of equal runs, all but the
+   first repeat it whole.
 4. What remains are first runs that share a sample but differ somewhere. Only
    their strings are named one by one and compared across the corpus.
 """
@@ -26,13 +27,16 @@ from pyspark.sql import functions as F
 from hearthwatch.llm.common import saved
 
 DEPTH = 100
-SAMPLE = 12
+SAMPLE = 36
 
 # Strings of a long text are handled so many at a time.
 CHUNK = 1 << 18
 
 # A run is packed into one long: start * RUN_UNIT + number of strings.
-RUN_UNIT = 128
+RUN_UNIT = 1 << 20
+
+# The content name of runs whose strings all start earlier in the same text.
+REPEATS_ITSELF = np.uint64(0)
 
 
 def _named(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -53,7 +57,7 @@ def string_names(octets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n = len(octets)
     small = _named(four[: n - 11], four[4 : n - 7], four[8 : n - 3])
     middle = _named(small[: n - 35], small[12 : n - 23], small[24 : n - 11])
-    return small, _named(middle[: n - 99], middle[32 : n - 67], middle[64 : n - 35])
+    return middle, _named(middle[: n - 99], middle[32 : n - 67], middle[64 : n - 35])
 
 
 def _smallest_within(small: np.ndarray) -> np.ndarray:
@@ -68,28 +72,27 @@ def _smallest_within(small: np.ndarray) -> np.ndarray:
 def runs_of(octets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of strings with one sample: sample name, name of the run's content, packed start and length.
 
-    Two strings of a run are never equal, so a run whose text repeats within
-    itself is given out string by string. The first and the last string of a
-    run cover all of its text, as a run has at most ``DEPTH`` strings.
+    Strings that also start earlier in the same chunk of text form runs of
+    their own, under the content name ``REPEATS_ITSELF`` and any sample. Other
+    runs have at most ``DEPTH`` strings, so the first and the last string cover
+    all of the run's text.
     """
     found = []
     for base in range(0, len(octets) - DEPTH + 1, CHUNK):
         small, names = string_names(octets[base : base + CHUNK + DEPTH - 1])
         samples = _smallest_within(small)
-        new = np.flatnonzero(samples[1:] != samples[:-1]) + 1
-        first = np.concatenate([[0], new])
-        size = np.diff(np.append(first, len(names)))
-        of_run = np.repeat(np.arange(len(first)), size)
-        within = np.arange(len(names)) - first[of_run]
-        single = np.zeros(len(first), bool)
+        again = np.zeros(len(names), bool)
         ordered = np.sort(names)
         if (ordered[1:] == ordered[:-1]).any():
-            order = np.lexsort((names, of_run))
-            same = (names[order][1:] == names[order][:-1]) & (of_run[order][1:] == of_run[order][:-1])
-            single[of_run[order][1:][same]] = True
-        first = np.flatnonzero((within % DEPTH == 0) | single[of_run])
+            order = np.argsort(names, kind="stable")
+            again[order[1:][names[order][1:] == names[order][:-1]]] = True
+        new = np.flatnonzero(((samples[1:] != samples[:-1]) & ~again[1:]) | (again[1:] != again[:-1])) + 1
+        first = np.concatenate([[0], new])
+        within = np.arange(len(names)) - np.repeat(first, np.diff(np.append(first, len(names))))
+        first = np.flatnonzero((within == 0) | ((within % DEPTH == 0) & ~again))
         size = np.diff(np.append(first, len(names)))
-        content = _named(names[first], names[first + size - 1], size.astype(np.uint64))
+        content = _named(names[first], names[first + size - 1], size.astype(np.uint64)) | np.uint64(1)
+        content[again[first]] = REPEATS_ITSELF
         found.append((samples[first], content, (base + first) * RUN_UNIT + size))
     if not found:
         return np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64)
@@ -134,21 +137,33 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     """Runs of 100-byte strings that also start earlier: ``doc_id``, ``run`` (packed start and number of strings)."""
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     runs = texts.mapInArrow(_runs, "sample long, content long, doc_id long, run long")
-    shared = runs.groupBy("sample").count().where("count > 1").select("sample")
-    runs = saved(runs.join(shared, "sample", "left_semi"))
+    itself = int(REPEATS_ITSELF)
+    shared = runs.where(F.col("content") != itself).groupBy("sample").count().where("count > 1")
+    runs = saved(
+        runs.join(shared, "sample", "left").where(F.col("count").isNotNull() | (F.col("content") == itself)).drop("count")
+    )
     place = F.struct("doc_id", "run")
-    firsts = runs.groupBy("sample", "content").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    firsts = (
+        runs.where(F.col("content") != itself)
+        .groupBy("sample", "content")
+        .agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    )
     repeats = (
         runs.join(firsts.where("copies > 1"), ["sample", "content"]).where(place > F.col("first")).select("doc_id", "run")
     )
     several = firsts.groupBy("sample").count().where("count > 1").select("sample")
     open_runs = firsts.join(several, "sample", "left_semi").select("first.doc_id", "first.run")
     asked = open_runs.groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
-    strings = saved(texts.join(asked, "doc_id").mapInArrow(_strings, "name long, doc_id long, start long"))
+    strings = texts.join(asked, "doc_id").mapInArrow(_strings, "name long, doc_id long, start long")
     place = F.struct("doc_id", "start")
     earliest = strings.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
     later = strings.join(earliest, "name").where(place > F.col("first"))
-    return repeats.union(later.select("doc_id", (F.col("start") * RUN_UNIT + 1).alias("run")))
+    return (
+        runs.where(F.col("content") == itself)
+        .select("doc_id", "run")
+        .union(repeats)
+        .union(later.select("doc_id", (F.col("start") * RUN_UNIT + 1).alias("run")))
+    )
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
