@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthwatch.llm import bpe, minhash, packing, repeats, sharding
+from hearthwatch.llm import binary_codes, bpe, graph_index, minhash, packing, repeats, sharding
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -47,3 +47,13 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document once passages of 100 bytes or more that also start earlier are removed."""
     return repeats.repeat_digests(table(spark, source_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest other embeddings for every fiftieth one, found in a graph index of all."""
+    return graph_index.nearest_neighbours(table(spark, source_dir, "embeddings"))
+
+
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding's links and group among those of its label with a cosine of 0.98 or more."""
+    return binary_codes.near_duplicate_vectors(table(spark, source_dir, "embeddings"))
