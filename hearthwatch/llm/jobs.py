@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthwatch.llm import binary_codes, bpe, graph_index, minhash, packing, repeats, sharding
+from hearthwatch.llm import binary_codes, bpe, extraction, graph_index, minhash, packing, quality, repeats, sharding
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -57,3 +57,13 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every embedding's links and group among those of its label with a cosine of 0.98 or more."""
     return binary_codes.near_duplicate_vectors(table(spark, source_dir, "embeddings"))
+
+
+def main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article of every web page, without menus, notices, adverts and other boilerplate."""
+    return extraction.extracted_pages(table(spark, source_dir, "pages"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's quality score from two co-trained classifiers, and whether it is good enough to keep."""
+    return quality.score_quality(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))

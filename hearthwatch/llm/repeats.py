@@ -210,3 +210,33 @@ def repeat_digests(docs: DataFrame) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def shortened_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated passages cut out of ``text``; all other columns stay as they are.
+
+    A character is cut only if all of its bytes are repeated, so texts stay
+    valid. A text that is repeated whole becomes empty; a null text stays null.
+    """
+
+    @F.arrow_udf("string")
+    def joined(text: pa.Array, removed: pa.Array) -> pa.Array:
+        out = []
+        for octets, spans in zip(text, removed):
+            octets, kept, at = octets.as_py(), [], 0
+            if octets is None:
+                out.append(None)
+                continue
+            octets = octets.encode()
+            for start, end in spans.as_py():
+                while start < end and octets[start] & 0xC0 == 0x80:
+                    start += 1
+                while end > start and end < len(octets) and octets[end] & 0xC0 == 0x80:
+                    end -= 1
+                kept.append(octets[at:start])
+                at = end
+            out.append(b"".join([*kept, octets[at:]]).decode())
+        return pa.array(out, pa.string())
+
+    columns = [F.col(c) if c != "text" else joined("text", "removed").alias("text") for c in docs.columns]
+    return without_repeats(docs).select(columns)
