@@ -1,7 +1,7 @@
 """Document quality by co-training two classifiers that see different things.
 
-One classifier sees the text: how its words are shaped and punctuated, not
-which words they are. The other sees the page's metadata: source, language and
+One classifier sees the text: how its words are shaped and punctuated, and how
+much they repeat, not which words they are. The other sees the page's metadata: source, language and
 length. Each round, both are fitted on the labelled documents and on what the
 other was sure of among unlabelled ones. Their calibrated views are then
 combined to score every document.
@@ -44,11 +44,19 @@ def word_shapes(text: Column) -> Column:
     return F.split(F.regexp_replace(shaped, r"\p{N}+", "0"), r"\s+")
 
 
+def variety(parts: Column) -> Column:
+    """The share of distinct values among a text's parts; low where they are repeated."""
+    return F.size(F.array_distinct(parts)) / F.greatest(F.size(parts), F.lit(1))
+
+
 def views(docs: DataFrame) -> DataFrame:
     """Add the features of both views: ``text_view`` and ``page_view``. Nulls count as values of their own."""
     length = F.log1p(F.char_length(F.coalesce("text", F.lit(""))).cast("double"))
+    text = F.coalesce("text", F.lit(""))
     prepared = docs.select(
         "doc_id",
+        variety(F.split(text, r"\s+")).alias("word_variety"),
+        variety(F.split(text, "\n")).alias("line_variety"),
         word_shapes(F.col("text")).alias("shapes"),
         length.alias("length"),
         F.coalesce("source", F.lit("")).alias("source"),
@@ -58,7 +66,7 @@ def views(docs: DataFrame) -> DataFrame:
     stages = [
         HashingTF(numFeatures=SHAPES, inputCol="shapes", outputCol="counts"),
         Normalizer(p=1.0, inputCol="counts", outputCol="shares"),
-        VectorAssembler(inputCols=["shares", "length"], outputCol="text_view"),
+        VectorAssembler(inputCols=["shares", "length", "word_variety", "line_variety"], outputCol="text_view"),
         FeatureHasher(numFeatures=METADATA, inputCols=["source", "lang", "length_class"], outputCol="page_view"),
     ]
     return PipelineModel(stages).transform(prepared).select("doc_id", "text_view", "page_view")

@@ -121,6 +121,8 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Names the strings of the runs asked for in each text."""
     for batch in batches:
         for doc_id, text, runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+            if not runs.is_valid:
+                continue
             octets, names, starts = _octets(text), [], []
             for run in runs.as_py():
                 start, size = divmod(run, RUN_UNIT)
@@ -154,7 +156,10 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     several = firsts.groupBy("sample").count().where("count > 1").select("sample")
     open_runs = firsts.join(several, "sample", "left_semi").select("first.doc_id", "first.run")
     asked = open_runs.groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
-    strings = texts.join(asked, "doc_id").mapInArrow(_strings, "name long, doc_id long, start long")
+    # A left join, as in without_repeats: both then read one shuffle of the texts.
+    joined = texts.join(asked.withColumnRenamed("doc_id", "asked_of"), F.col("doc_id") == F.col("asked_of"), "left")
+    needed = F.when(F.col("runs").isNotNull(), F.col("text"))
+    strings = joined.select("doc_id", needed.alias("text"), "runs").mapInArrow(_strings, "name long, doc_id long, start long")
     place = F.struct("doc_id", "start")
     earliest = strings.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
     later = strings.join(earliest, "name").where(place > F.col("first"))
