@@ -75,21 +75,11 @@ def micro_units(c: Column) -> Column:
 
 
 def exact_mean_rounded(micro_sum: Column, micro_n: Column, total: Column, n: Column, digits: int) -> Column:
-    """Mean rounded to ``digits`` places, halves away from zero, independent of summation order.
-
-    ``micro_sum``/``micro_n`` are the sum and count of :func:`micro_units`.
-    With ``u`` millionths per rounding step, the rounded mean is
-    ``sign(S) * floor((2|S| + n*u) / (2*n*u))`` steps, computed in exact
-    integer decimal arithmetic, so a mean exactly halfway always rounds away
-    from zero. When some value was too large for exact units, the double mean
-    ``total / n`` is rounded instead.
+    """Mean rounded as :func:`round_measure` does, independent of summation order.
+
+    ``micro_sum``/``micro_n`` are the sum and count of :func:`micro_units`; the
+    mean is one division of two exact integers. When some value was too large
+    for exact units, it is ``total / n`` instead.
     """
-    unit = 10 ** (6 - digits)
-    big = micro_sum.cast("decimal(38,0)")
-    count = micro_n.cast("decimal(38,0)")
-    num = F.abs(big) * F.lit(2) + count * F.lit(unit)
-    den = count * F.lit(2 * unit)
-    steps = ((num - num % den) / den).cast("long") * F.when(big < 0, F.lit(-1)).otherwise(F.lit(1))
-    exact = steps.cast("double") / F.lit(float(10**digits))
-    approx = round_measure(total / n, digits)
-    return F.when(n > 0, F.when(micro_n == n, exact).otherwise(approx))
+    exact = micro_sum.cast("double") / (micro_n * MICRO).cast("double")
+    return F.when(n > 0, round_measure(F.when(micro_n == n, exact).otherwise(total / n), digits))

@@ -29,13 +29,14 @@ def sessionize(
     bucket boundaries in a second window over the key.
     """
     t = F.col(time_col)
+    gap = gap_seconds * 1_000_000
     inner = Window.partitionBy(*keys, "_bucket").orderBy("_s")
     pieces = (
         events.where(t.isNotNull())
-        .select(*keys, t.alias("_t"), F.unix_seconds(t).alias("_s"), F.date_trunc(bucket, t).alias("_bucket"),
+        .select(*keys, t.alias("_t"), F.unix_micros(t).alias("_s"), F.date_trunc(bucket, t).alias("_bucket"),
                 *[c.alias(f"_c_{name}") for name, c in counts.items()])
         .withColumn("_gap", F.col("_s") - F.lag("_s").over(inner))
-        .withColumn("_new", F.when(F.col("_gap").isNull() | (F.col("_gap") > gap_seconds), 1).otherwise(0))
+        .withColumn("_new", F.when(F.col("_gap").isNull() | (F.col("_gap") > gap), 1).otherwise(0))
         .withColumn("_piece", F.sum("_new").over(inner.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*keys, "_bucket", "_piece")
         .agg(
@@ -45,9 +46,9 @@ def sessionize(
         )
     )
     outer = Window.partitionBy(*keys).orderBy("_start")
-    gap_before = F.unix_seconds(F.col("_start")) - F.unix_seconds(F.lag("_end").over(outer))
+    gap_before = F.unix_micros(F.col("_start")) - F.unix_micros(F.lag("_end").over(outer))
     stitched = (
-        pieces.withColumn("_new", F.when(gap_before.isNull() | (gap_before > gap_seconds), 1).otherwise(0))
+        pieces.withColumn("_new", F.when(gap_before.isNull() | (gap_before > gap), 1).otherwise(0))
         .withColumn("_session", F.sum("_new").over(outer.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*keys, "_session")
         .agg(

@@ -109,7 +109,7 @@ def _mean(total: Column, n: Column) -> Column:
 
 
 def fact_temperature() -> Column:
-    """The fact's mean temperature from partial columns, rounded to 2 places exactly."""
+    """The fact's mean temperature from partial columns, rounded to 2 places."""
     return exact_mean_rounded(F.col("temp_micro"), F.col("temp_micro_n"), F.col("temp_sum"), F.col("temp_n"), 2)
 
 

@@ -19,7 +19,7 @@ from hearthwatch.plans import quality as qa
 from hearthwatch.plans import warehouse as wh
 from hearthwatch.plans.cleaning import clean
 from hearthwatch.plans.tables import Sources
-from hearthwatch.session import shared_dir, use_utc
+from hearthwatch.session import lasting_dir, use_utc
 from hearthwatch.sources import SOURCES, TableStore, read_source, stage
 
 STAR_TABLES = ("dim_locations", "dim_devices", "fact_telemetry_hourly")
@@ -32,9 +32,9 @@ DATE_PARTITIONED = {
 
 
 def default_store(spark: SparkSession, source_dir: str, kind: str = "warehouse") -> TableStore:
-    """A store in the shared folder, one per source folder."""
+    """A store in the shared folder, one per source folder; later applications find it again."""
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return TableStore(spark, f"{shared_dir(spark)}/hearthwatch/{kind}-{tag}")
+    return TableStore(spark, f"{lasting_dir(spark)}/hearthwatch/{kind}-{tag}")
 
 
 def _counts(store: TableStore, names: list[tuple[str, str]]) -> DataFrame:

@@ -41,3 +41,13 @@ def shared_dir(spark: SparkSession) -> str:
         )
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="hearthwatch-"))
     return sc.getCheckpointDir().rstrip("/")
+
+
+def lasting_dir(spark: SparkSession) -> str:
+    """The shared folder for what later applications read again: stored tables and stream progress.
+
+    This is ``spark.checkpoint.dir`` itself; Spark keeps each application's own
+    checkpoints in a new folder below it, which :func:`shared_dir` returns.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return configured.rstrip("/") if configured else shared_dir(spark)

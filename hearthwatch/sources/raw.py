@@ -66,21 +66,23 @@ def text_schema(name: str) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in SOURCE_COLUMNS[name]])
 
 
-def _reader(spark: SparkSession, fmt: str, name: str):
+def _reader(spark: SparkSession, fmt: str, name: str, path: str):
     if fmt == "csv":
         return spark.read.options(
             header=True, inferSchema=False, multiLine=True, escape='"', encoding="UTF-8",
             ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, mode="FAILFAST",
-        ).schema(text_schema(name))
+        )
     if fmt == "json":
+        # A first line that is a whole object means one record per line; otherwise the file is one array.
+        first = spark.read.text(path).where("trim(value) <> ''").head(1)
         return spark.read.options(
-            multiLine=True, primitivesAsString=True, mode="FAILFAST", encoding="UTF-8"
+            multiLine=not (first and first[0].value.strip().endswith("}")), primitivesAsString=True, mode="FAILFAST", encoding="UTF-8"
         ).schema(text_schema(name))
     return spark.read
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str | None = None) -> DataFrame:
-    """Read one raw source as delivered, columns in delivery order.
+    """Read one raw source as delivered: all its columns in their order, then missing ones as nulls.
 
     Tries Parquet, CSV, then JSON unless ``fmt`` is given. Raises
     ``FileNotFoundError`` when the source is absent in every format.
@@ -88,14 +90,14 @@ def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str | None
     base = source_dir.rstrip("/")
     for f in (fmt,) if fmt else FORMATS:
         try:
-            df = _reader(spark, f, name).format(f).load(f"{base}/{name}.{f}")
+            path = f"{base}/{name}.{f}"
+            df = _reader(spark, f, name, path).format(f).load(path)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err.getCondition() or "") or "Path does not exist" in str(err):
                 continue
             raise
         types = dict(df.dtypes)
-        wanted = list(SOURCE_COLUMNS.get(name, tuple(df.columns)))
-        wanted += [c for c in df.columns if c not in wanted]
+        wanted = df.columns + [c for c in SOURCE_COLUMNS.get(name, ()) if c not in types]
         if wanted == df.columns and all(t == "string" for t in types.values()):
             return df
         return df.selectExpr(

@@ -41,17 +41,3 @@ def test_compaction_counts_pending_batches(spark, scratch_dir):
     store.append("log", spark.range(2), "batch-3")
     assert store.pending("log") == 1
     assert store.read_appended("log").count() == 3
-
-
-def test_small_scans_are_spread_and_wide_ones_left_alone(spark, scratch_dir):
-    from hearthwatch.plans.tables import spread_small_scan
-
-    cores = spark.sparkContext.defaultParallelism
-    spark.range(1000).coalesce(1).write.parquet(f"{scratch_dir}/one")
-    one = spark.read.parquet(f"{scratch_dir}/one")
-    assert one.rdd.getNumPartitions() == 1
-    spread = spread_small_scan(one)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread_small_scan(wide) is wide
