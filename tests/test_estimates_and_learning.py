@@ -93,6 +93,22 @@ def test_forecast_beats_flat_mean_on_held_out_days(spark, sf_mid):
     assert err < flat_err
 
 
+def test_forecast_weighs_old_hours_less_but_uses_them(spark):
+    rows = [("2026-01-01 05:00:00", 8.0), ("2026-08-25 07:00:00", 1.0), ("2026-09-01 07:00:00", 4.0)]
+    trend = spark.createDataFrame(rows, "event_hour string, aggregate_power double").withColumn(
+        "event_hour", F.col("event_hour").cast("timestamp")
+    )
+    got = {r.event_hour.hour: r for r in learning.hourly_power_forecast(trend, shrinkage=0.0).where("basis_hours > 0").collect()}
+    assert {h: r.basis_hours for h, r in got.items()} == {5: 1, 7: 2}
+    assert math.isclose(got[5].forecast_power, 8.0)
+    assert math.isclose(got[7].forecast_power, (4.0 + 0.5 * 1.0) / 1.5)
+
+
+def test_forecast_of_an_empty_trend_is_empty(spark):
+    trend = spark.createDataFrame([], "event_hour timestamp, aggregate_power double")
+    assert learning.hourly_power_forecast(trend).count() == 0
+
+
 def test_load_profile_clusters_cover_devices_with_power(spark, sf_mid):
     s = Sources(spark, sf_mid)
     fact = wh.fact_telemetry_hourly(s.readings, s.devices, s.rooms)
