@@ -52,7 +52,9 @@ FOLLOWING, ENCLOSED = 0.4, 0.4
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<({'|'.join(HIDDEN)})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    # An empty drawing; the slash at the end of an unquoted value belongs to the value.
+    r"|<svg(?=[\s/])(?:=\s*\"[^\"]*\"|=\s*'[^']*'|=\s*[^\s\"'>][^\s>]*|[^>/=]|/(?!>))*+/>"
+    rf"|<({'|'.join(HIDDEN)})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>"
     r"|<[!?/][^>]*>",
     re.S | re.I,
@@ -112,6 +114,23 @@ def regions(page: str) -> list[Region]:
             found[-1].linked += linked
         linked = 0
 
+    def end_inline(tag: str) -> None:
+        """Close the last open inline element of this name; blocks that it doesn't enclose whole go on without it."""
+        depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == tag), 0)
+        if not depth:
+            return
+        (_, outer, outer_parent, outer_context), (_, own, _, own_context) = stack[depth - 1 : depth + 1]
+        if own != outer:
+            end_block()
+            for d in range(depth + 1, len(stack)):
+                name, container, parent, context = stack[d]
+                if container == own:
+                    container, parent = outer, outer_parent
+                elif parent == own:
+                    parent = outer
+                stack[d] = name, container, parent, context - own_context + outer_context
+        del stack[depth]
+
     at = 0
     for token in TOKEN.finditer(page):
         if token.start() > at:
@@ -124,19 +143,25 @@ def regions(page: str) -> list[Region]:
         closing = bool(token[2])
         if tag == "br":
             text.append(" ")
+        inline = tag in INLINE
+        if inline and (closing or (tag == "a" and in_link)):
+            end_inline(tag)
         if tag == "a":
             in_link = not closing
-        weight = 0 if closing else element_weight(tag, token[4])
-        if tag in INLINE and not weight:
+        if inline and closing:
             continue
-        end_block()
+        weight = 0 if closing else element_weight(tag, token[4])
+        if weight or not inline:
+            end_block()
         if closing:
             depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == tag), 0)
             if depth:
                 del stack[depth:]
         elif tag not in VOID and not token[4].endswith("/"):
-            if tag in ("p", "li") and stack[-1][0] == tag:
-                stack.pop()
+            if tag in ("p", "li"):
+                block = next(d for d in range(len(stack) - 1, -1, -1) if stack[d][0] not in INLINE)
+                if stack[block][0] == tag:
+                    del stack[block:]
             _, container, parent, context = stack[-1]
             if weight:
                 # A header inside an article holds its headline, not the site's.

@@ -30,6 +30,24 @@ def test_odd_pages_have_defined_texts(spark):
     assert extract_main_text(rows.limit(0)).count() == 0
 
 
+def test_text_after_an_inline_element_or_an_empty_drawing_is_kept():
+    # Made-up fragments; each stands inside a paragraph and directly in the article.
+    fragments = [
+        '<a class="related" href="/x">Elsewhere</a>',
+        '<span class="share">Share <span>this</span> now</span>',
+        '<a class="related" href="/x">One <a href="/y">two</a>',
+        '<svg class="icon" viewBox="0 0 1 1"/>',
+        '<svg/>',
+        '<svg-icon name="x"></svg-icon>',
+    ]
+    for fragment in fragments:
+        for page in (f"<p>Before {fragment} after.</p><p>Next.</p>", f"Before {fragment} after.<p>Next.</p>"):
+            text = main_text(f"<body><article>{page}</article></body>").split()
+            assert (text[0], text[-2:]) == ("Before", ["after.", "Next."]), fragment
+    crossed = '<article><a class="related" href="/x"><p>Elsewhere</a> after.</p><p>Next.</p></article>'
+    assert main_text(crossed) == "after.\n\nNext."
+
+
 def test_quality_on_documents_held_out_of_training(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.pmod(F.xxhash64("doc_id", F.lit("test")), F.lit(4)) == 0
