@@ -42,6 +42,10 @@ BOILERPLATE_NAMES = re.compile(
 CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?=$|[\s_-])", re.I)
 BOILERPLATE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
 NAMED_BOILERPLATE, NAMED_CONTENT = -9, 2
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+# Inside an article, a single boilerplate name counts only if this share of the element's text is linked or the text is short.
+MOSTLY_LINKED = 0.3
 
 # Weights of a region's own text: a constant, its share of linked characters, and having a sentence's length.
 BASE, LINKED, SENTENCE = 0.5, -3.0, 1.5
@@ -79,19 +83,55 @@ class Region:
         return self.context + BASE + LINKED * min(1, self.linked / size) + SENTENCE * sentence
 
 
-def element_weight(tag: str, attributes: str) -> float:
-    """The classifier's weight for an element's tag, role and names."""
-    weight = TAG_WEIGHTS.get(tag, 0)
+def element_weight(tag: str, attributes: str) -> tuple[float, list[str]]:
+    """The classifier's weight for an element's tag, role and content names, and which attributes name boilerplate."""
+    weight, named = TAG_WEIGHTS.get(tag, 0), []
     if attributes and tag not in ("html", "body"):
         for name, *values in ATTRIBUTE.findall(attributes):
-            value = "".join(values)
-            if name.lower() == "role":
+            name, value = name.lower(), "".join(values)
+            if name == "role":
                 weight += NAMED_BOILERPLATE * (value.lower() in BOILERPLATE_ROLES)
             elif BOILERPLATE_NAMES.search(value):
-                weight += NAMED_BOILERPLATE
+                named.append(name)
             elif CONTENT_NAMES.search(value):
                 weight += NAMED_CONTENT
-    return weight
+    return weight, named
+
+
+def telling_names(tag: str, named: list[str], around: list[str], in_content: bool) -> tuple[list[str], bool]:
+    """Which of an element's boilerplate names count, and whether that depends on its text.
+
+    ``around`` has the tags of the open elements. Many sites derive the ids of
+    headings, anchors and sections from words of the text, and an article's own
+    header and headings belong to it whatever their class.
+    """
+    article = in_content and "article" in around
+    line = tag if tag not in INLINE else next((t for t in reversed(around) if t not in INLINE), "")
+    if article and (line in HEADINGS or line == "header"):
+        return [], False
+    if line in HEADINGS or (article and tag in INLINE):
+        named = [name for name in named if name != "id"]
+    section = in_content and tag == "section" and named == ["id"]
+    return named, len(named) == 1 and (article or section)
+
+
+def add_doubtful_names(found: list[Region], parents: list[int], doubtful: dict[int, bool]) -> None:
+    """Weigh the names of containers whose whole text is mostly links or, unless ``doubtful`` says no, short."""
+    size, linked, longest = ([0] * len(parents) for _ in range(3))
+    for region in found:
+        size[region.container] += sum(map(len, region.blocks))
+        linked[region.container] += region.linked
+        longest[region.container] = max(longest[region.container], *map(len, region.blocks))
+    for k in range(len(parents) - 1, 0, -1):
+        size[parents[k]] += size[k]
+        linked[parents[k]] += linked[k]
+        longest[parents[k]] = max(longest[parents[k]], longest[k])
+    added = [0.0] * len(parents)
+    for k in range(1, len(parents)):
+        counts = k in doubtful and (linked[k] >= MOSTLY_LINKED * size[k] or (doubtful[k] and longest[k] < SENTENCE_CHARS))
+        added[k] = added[parents[k]] + NAMED_BOILERPLATE * counts
+    for region in found:
+        region.context += added[region.container]
 
 
 def regions(page: str) -> list[Region]:
@@ -100,7 +140,9 @@ def regions(page: str) -> list[Region]:
     # Open elements: tag, number of the nearest weighted container, that container's parent, summed weight.
     stack: list[tuple[str, int, int, float]] = [("", 0, 0, 0.0)]
     text: list[str] = []
-    linked = containers = in_link = 0
+    linked = in_link = 0
+    # The container around each container, and those with a doubtful name: whether a short text confirms it.
+    parents, doubtful = [0], {}
 
     def end_block() -> None:
         nonlocal linked
@@ -127,7 +169,7 @@ def regions(page: str) -> list[Region]:
                 if container == own:
                     container, parent = outer, outer_parent
                 elif parent == own:
-                    parent = outer
+                    parent = parents[container] = outer
                 stack[d] = name, container, parent, context - own_context + outer_context
         del stack[depth]
 
@@ -150,8 +192,12 @@ def regions(page: str) -> list[Region]:
             in_link = not closing
         if inline and closing:
             continue
-        weight = 0 if closing else element_weight(tag, token[4])
-        if weight or not inline:
+        weight, named = (0, []) if closing else element_weight(tag, token[4])
+        doubt = False
+        if named:
+            named, doubt = telling_names(tag, named, [name for name, *_ in stack], stack[-1][3] > 0)
+            weight += 0 if doubt else NAMED_BOILERPLATE * len(named)
+        if weight or doubt or not inline:
             end_block()
         if closing:
             depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == tag), 0)
@@ -163,14 +209,18 @@ def regions(page: str) -> list[Region]:
                 if stack[block][0] == tag:
                     del stack[block:]
             _, container, parent, context = stack[-1]
-            if weight:
+            if weight or doubt:
                 # A header inside an article holds its headline, not the site's.
                 weight = 0 if tag == "header" and weight == TAG_WEIGHTS["header"] and context > 0 else weight
-                containers += 1
-                container, parent, context = containers, container, context + weight
+                parents.append(container)
+                container, parent, context = len(parents) - 1, container, context + weight
+                if doubt:
+                    doubtful[container] = tag != "section" or named != ["id"]
             stack.append((tag, container, parent, context))
     text.append(page[at:])
     end_block()
+    if doubtful:
+        add_doubtful_names(found, parents, doubtful)
     return found
 
 

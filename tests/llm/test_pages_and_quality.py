@@ -48,6 +48,33 @@ def test_text_after_an_inline_element_or_an_empty_drawing_is_kept():
     assert main_text(crossed) == "after.\n\nNext."
 
 
+def test_names_taken_from_an_articles_words_do_not_remove_its_text():
+    prose = "<p>This made-up sentence is long enough to count as running text, since it goes on for a while.</p>"
+    kept = [
+        f'<h2 id="legal-status">Heading</h2>{prose}',
+        f'<h2 class="section-header"><span id="Social_life">Heading</span></h2>{prose}',
+        f'<header class="entry-header"><h1>Heading</h1></header>{prose}',
+        f'<section id="related-work"><h2>Heading</h2>{prose}</section>',
+        f'<section class="related-work"><h2>Heading</h2><div class="content">{prose}</div></section>',
+        '<section id="related-work"><h2>Heading</h2><p>Short.</p></section>',
+    ]
+    for part in kept:
+        text = main_text(f"<body><article>{prose}{part}{prose}</article></body>")
+        assert "Heading" in text and text.count("\n\n") == 3, part
+    assert "Heading" in main_text(f'<main>{prose}<section id="related-work"><h2>Heading</h2>{prose}</section></main>')
+
+
+def test_boilerplate_inside_an_article_is_left_out():
+    prose = "<p>This made-up sentence is long enough to count as running text, since it goes on for a while.</p>"
+    left_out = [
+        '<div class="share">Unwanted</div>',
+        '<section id="related"><h2>Unwanted</h2><ul><li><a href="/a">Another page</a><li><a href="/b">One more</a></ul></section>',
+        f'<div id="comments" class="comments-area"><h2>Unwanted</h2>{prose}</div>',
+    ]
+    for part in left_out:
+        assert "Unwanted" not in main_text(f"<body><article>{prose}{part}{prose}</article></body>"), part
+
+
 def test_quality_on_documents_held_out_of_training(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.pmod(F.xxhash64("doc_id", F.lit("test")), F.lit(4)) == 0
