@@ -11,8 +11,10 @@ checkpoint resumes where it left off, neither losing nor doubling rows.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -220,40 +222,86 @@ def run_aggregate(stream: DataFrame, sink: PartialAggregateSink, run: StreamRun,
 # Jobs over a source folder ------------------------------------------------------
 # Each job streams the folder's file for its source and keeps its checkpoint
 # and output in the shared folder, one location per source folder, so running
-# it again resumes the same stream: files already read are not read again.
+# it again resumes the same stream: files already read are not read again. A
+# file replaced under its old name starts the stream anew in a location of its own.
 
 READINGS = "telemetry_readings"
 ALERTS = "device_alert_logs"
 
 
-def _folder_run(spark: SparkSession, source_dir: str, job: str) -> StreamRun:
-    from hearthwatch.plans.warehouse_jobs import default_store
+def listed_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path``, ``modificationTime`` and ``length`` of every file that a stream of ``path`` finds."""
+    try:
+        return spark.read.format("binaryFile").load(path).select("path", "modificationTime", "length")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "path string, modificationTime timestamp, length long")
 
-    return StreamRun(default_store(spark, source_dir, f"stream-{job}").root)
 
+def _note_files(store: TableStore, run: str, path: str) -> bool:
+    """Record files that are new to a run; return whether one recorded earlier was replaced since."""
+    files, noted = listed_files(store.spark, path), store.read_appended(f"files-{run}")
+    if noted is not None:
+        known = noted.toDF("known_path", "known_time", "known_length")
+        files = files.join(known, F.col("path") == F.col("known_path"), "left")
+        if not files.where("modificationTime <> known_time or length <> known_length").isEmpty():
+            return True
+        files = files.where("known_path is null").select("path", "modificationTime", "length")
+    if not files.isEmpty():
+        store.append(f"files-{run}", files, uuid.uuid4().hex)
+    return False
 
-def _wait(query: StreamingQuery) -> None:
-    query.awaitTermination()
+
+@dataclass
+class FolderStream:
+    """One job's stream over a source folder's files, and the run that holds its progress and output."""
+
+    spark: SparkSession
+    source_dir: str
+    job: str
+    source: str
+
+    def __post_init__(self) -> None:
+        from hearthwatch.plans.warehouse_jobs import default_store
+
+        self.path = landing_glob(self.source_dir, self.source)
+        self.runs = default_store(self.spark, self.source_dir, f"stream-{self.job}")
+        name = self.runs.read("run").first()[0] if self.runs.has("run") else None
+        if name is None or _note_files(self.runs, name, self.path):
+            name = uuid.uuid4().hex
+            self.runs.write({"run": self.spark.createDataFrame([(name,)], "name string")})
+            _note_files(self.runs, name, self.path)
+        self.name = name
+        self.run = StreamRun(f"{self.runs.root}/run-{name}")
+
+    def rows(self) -> DataFrame:
+        return read_stream(self.spark, self.path, self.source)
+
+    def finish(self, query: StreamingQuery) -> None:
+        """Wait for the query, then record files that arrived while it ran."""
+        query.awaitTermination()
+        _note_files(self.runs, self.name, self.path)
 
 
 def stream_telemetry_to_core(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream readings into the core readings files; return what is stored."""
-    run = _folder_run(spark, source_dir, "telemetry_to_core")
-    _wait(telemetry_to_core(read_stream(spark, landing_glob(source_dir, READINGS), READINGS), run))
-    return read_output(spark, run)
+    stream = FolderStream(spark, source_dir, "telemetry_to_core", READINGS)
+    stream.finish(telemetry_to_core(stream.rows(), stream.run))
+    return read_output(spark, stream.run)
 
 
 def stream_dedupe_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream readings, passing each reading id once; return the emitted rows."""
-    run = _folder_run(spark, source_dir, "dedupe_readings")
-    _wait(dedupe_readings(read_stream(spark, landing_glob(source_dir, READINGS), READINGS), run))
-    return read_output(spark, run)
+    stream = FolderStream(spark, source_dir, "dedupe_readings", READINGS)
+    stream.finish(dedupe_readings(stream.rows(), stream.run))
+    return read_output(spark, stream.run)
 
 
 def _aggregate(spark: SparkSession, source_dir: str, job: str, source: str, make_sink) -> DataFrame:
-    run = _folder_run(spark, source_dir, job)
-    sink = make_sink(run.store(spark))
-    _wait(run_aggregate(read_stream(spark, landing_glob(source_dir, source), source), sink, run))
+    stream = FolderStream(spark, source_dir, job, source)
+    sink = make_sink(stream.run.store(spark))
+    stream.finish(run_aggregate(stream.rows(), sink, stream.run))
     sink.compact_if_due()
     current = sink.current()
     if current is None:

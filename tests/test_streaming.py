@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from hearthwatch.plans import alerts as al
@@ -114,3 +117,34 @@ def test_compaction_keeps_the_running_table(spark, sf_small, scratch_dir):
     st.run_aggregate(st.read_stream(spark, f"{landing}/*/*", "device_alert_logs", max_files_per_trigger=1), sink, run).awaitTermination()
     doubled = s.alerts.unionByName(s.alerts)
     assert rows(sink.current()) == rows(al.open_alert_backlog(doubled))
+
+
+def test_a_replaced_source_file_is_read_anew_and_an_unchanged_one_only_once(spark, sf_small, scratch_dir):
+    s = Sources(spark, sf_small)
+    folder = f"{scratch_dir}/source"
+    land_in_parts(spark, s, "device_alert_logs", f"{folder}/parts", 2)
+    first, second = (next(Path(f"{folder}/parts/arrival-00{i}").glob("*.parquet")) for i in range(2))
+    source = Path(f"{folder}/device_alert_logs.parquet")
+    source.mkdir()
+
+    def alerts():
+        return sum(r.alert_count for r in st.stream_alert_summary(spark, folder).collect())
+
+    one, two = (spark.read.parquet(str(f)).count() for f in (first, second))
+    shutil.copy(first, source / "a.parquet")
+    assert (alerts(), alerts()) == (one, one)
+    shutil.copy(first, source / "b.parquet")
+    assert alerts() == 2 * one
+    shutil.copy(second, source / "a.parquet")
+    assert alerts() == one + two
+    assert alerts() == one + two
+
+
+def test_a_replaced_readings_file_replaces_the_streamed_rows(spark, sf_small, scratch_dir):
+    readings = Sources(spark, sf_small).raw("telemetry_readings")
+    for part in (readings.limit(50), readings.limit(20)):
+        part.coalesce(1).write.parquet(f"{scratch_dir}/{part.count()}")
+    for size in (50, 20):
+        written = next(Path(f"{scratch_dir}/{size}").glob("*.parquet"))
+        shutil.copy(written, f"{scratch_dir}/telemetry_readings.parquet")
+        assert st.stream_telemetry_to_core(spark, scratch_dir).count() == size
