@@ -17,6 +17,18 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def with_row_ids(docs: DataFrame, name: str) -> DataFrame:
+    """Add a column ``name`` with a long of its own for every row, in the order of ``doc_id``; rows without one come last.
+
+    That is ``doc_id`` itself when every row has one that no other row has.
+    Otherwise the rows are numbered and kept, so that each keeps its number.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn(name, F.col("doc_id").cast("long"))
+    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    return saved(ordered.withColumn(name, F.monotonically_increasing_id()))
+
+
 def numbered(
     df: DataFrame,
     key: str,

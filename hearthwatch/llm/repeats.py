@@ -178,9 +178,18 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     that also starts earlier in the corpus: in a document with a smaller
     doc_id, or further up in the same one. Strings are judged on the texts as
     given. A null text counts as empty, and texts under 100 bytes stay whole.
-    Rows that repeat a doc_id and its text count as one document. All columns
+    Rows that repeat a doc_id and its text count as one document. Each row
+    without a doc_id is a document of its own, after all others. All columns
     of ``docs`` are returned.
     """
+    unnamed = docs.where("doc_id is null")
+    if not unnamed.isEmpty():
+        last = docs.agg(F.max(F.col("doc_id").cast("long"))).first()[0] or 0
+        number = F.monotonically_increasing_id() + F.lit(last + 1)
+        named = docs.where("doc_id is not null").withColumn("given_id", F.col("doc_id"))
+        unnamed = saved(unnamed.orderBy(F.xxhash64("text")).withColumn("given_id", F.col("doc_id")).withColumn("doc_id", number))
+        cut_rows = without_repeats(named.unionByName(unnamed))
+        return cut_rows.withColumn("doc_id", F.col("given_id")).select(*docs.columns, "removed", "kept")
     spans = repeated_runs(docs).groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
 
     @F.arrow_udf("struct<removed: array<array<long>>, kept: binary>")
