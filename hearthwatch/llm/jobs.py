@@ -11,7 +11,19 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthwatch.llm import binary_codes, bpe, extraction, graph_index, minhash, packing, quality, repeats, sharding
+from hearthwatch.llm import (
+    binary_codes,
+    bpe,
+    extraction,
+    graph_index,
+    minhash,
+    packing,
+    quality,
+    repeats,
+    sharding,
+    whitening,
+    word_bpe,
+)
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -67,3 +79,13 @@ def main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's quality score from two co-trained classifiers, and whether it is good enough to keep."""
     return quality.score_quality(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding on the four leading principal components of all distinct embeddings, each scaled to variance 1."""
+    return whitening.whitened_embeddings(table(spark, source_dir, "embeddings"))
+
+
+def word_token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document as ids of a BPE with word ends, with digests of the ids and of their decoded text."""
+    return word_bpe.word_token_digests(table(spark, source_dir, "documents"), tokenizer_file("word_bpe_49k.json").decode())

@@ -24,3 +24,10 @@ def unit(rows: np.ndarray) -> np.ndarray:
     """Rows scaled to length one; the first division keeps huge and tiny values in range."""
     rows = rows / np.abs(rows).max(axis=-1, keepdims=True)
     return rows / np.sqrt((rows * rows).sum(axis=-1, keepdims=True))
+
+
+def whole_units(df: DataFrame, vector: str, per_one: int = 256) -> DataFrame:
+    """Rows whose ``vector`` has only finite components (zeros are fine), each turned into whole units, ``per_one`` to 1, rounded down."""
+    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    units = F.transform(vector, lambda x: F.floor(x.cast("double") * per_one).cast("long"))
+    return df.where(F.col(vector).isNotNull() & finite).withColumn(vector, units)

@@ -11,10 +11,12 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tiktoken.load import load_tiktoken_bpe
+from tokenizers import Tokenizer
 
 from hearthwatch.llm.bpe import SPLIT_PATTERN, decode_ids, encode_texts
 from hearthwatch.llm.chat import ChatTemplate, chat_digests, format_chats, read_turns
 from hearthwatch.llm.packing import pack, plan_sequences
+from hearthwatch.llm.word_bpe import WordVocabulary, decode_words, encode_words, word_token_digests
 from hearthwatch.llm.sharding import shard_rows, sharded_documents
 
 ODD_TEXTS = [None, "", " ", "a", "Hello,  world!\n\n\tIt's 12345 ünïcödé 漢字 🙂", "x" * 3000, "ab " * 2000, "\u0000\r\n"]
@@ -30,6 +32,28 @@ def test_byte_level_bpe_agrees_with_tiktoken_and_decodes_exactly(spark):
         assert bytes(r.decoded) == text.encode()
 
 
+def test_bpe_with_word_ends_agrees_with_the_tokenizers_library(spark):
+    tokenizer_json = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    known = Tokenizer.from_str(tokenizer_json)
+    # Made-up texts, some with the tokenizer's special tokens and with characters whose lower case depends on the place.
+    texts = ODD_TEXTS + ["<|endoftext|>A<|startoftext|> <|ENDOFTEXT|>", "ΟΔΟΣ İ e\u0301 \u00a0\x1c\x85 we'LL", "abc" * 2000]
+    rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, decoded string")
+    for r in decode_words(encode_words(rows, "text", tokenizer_json), tokenizer_json).collect():
+        ids = known.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
+        assert np.frombuffer(r.ids, "<u4").tolist() == ids
+        assert r.decoded == known.decode(ids, skip_special_tokens=False)
+    assert word_token_digests(rows, tokenizer_json).agg(F.sum("n_tokens")).first()[0] > 0
+    assert word_token_digests(rows.limit(0), tokenizer_json).count() == 0
+
+
+def test_long_words_merge_like_short_ones():
+    vocabulary = WordVocabulary(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text())
+    rng = random.Random(7)
+    for _ in range(500):
+        parts = [rng.choice("aehinorst") for _ in range(rng.randrange(1, 60))]
+        assert vocabulary.merged(parts[:]) == vocabulary.merged_long(parts[:])
+
+
 def test_packing_fills_sequences_without_gaps(spark):
     rng = random.Random(5)
     # Cut from 200 full sequences, so 200 is the fewest possible.

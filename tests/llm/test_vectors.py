@@ -4,6 +4,8 @@ import numpy as np
 
 from hearthwatch.llm.binary_codes import near_duplicate_vectors
 from hearthwatch.llm.graph_index import nearest_neighbours
+from hearthwatch.llm.hard_negatives import hard_negatives, hilbert_keys
+from hearthwatch.llm.whitening import whitened_embeddings
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
 
@@ -60,3 +62,70 @@ def test_tables_without_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert nearest_neighbours(empty).count() == 0
     assert near_duplicate_vectors(empty).count() == 0
+    assert whitened_embeddings(empty).count() == 0
+    assert hard_negatives(empty).count() == 0
+
+
+def whole(rows):
+    return np.floor(256 * np.array([r[1] for r in rows])).astype(int)
+
+
+def test_whitening_matches_a_full_decomposition(spark):
+    usable, rows = made_up(3)
+    n, dims = len(usable), len(usable[0][1])
+    usable += [(n + 1, usable[0][1], None), (n + 50, [0.0] * dims, 0)]
+    x = whole(usable)
+    distinct = np.unique(x, axis=0)
+    values, vectors = np.linalg.eigh(np.cov(distinct.T, bias=True))
+    values, vectors = values[::-1][:4], vectors[:, ::-1][:, :4]
+    expected = (x - distinct.mean(axis=0)) @ vectors / np.sqrt(values)
+    deviation = ((len(distinct) * x - distinct.sum(axis=0)) ** 2).sum(axis=1)
+    found = {}
+    # A column of the input that shares a name with the result must not get in the way.
+    for r in whitened_embeddings(spark.createDataFrame(rows, SCHEMA).selectExpr("*", "0 AS component")).collect():
+        found.setdefault(r.vec_id, {})[r.component] = r
+    assert set(found) == {r[0] for r in usable}
+    got = np.array([[found[r[0]][k].whitened for k in (1, 2, 3, 4)] for r in usable])
+    assert np.allclose(got * np.sign((got * expected).sum(axis=0)), expected, atol=1e-8)
+    assert [found[r[0]][1].deviation for r in usable] == deviation.tolist()
+    one = found[usable[0][0]]
+    assert one[1].n == len(distinct) and one[1].identity_error < 1e-8
+    assert np.allclose([one[k].explained for k in (1, 2, 3, 4)], values / np.trace(np.cov(distinct.T, bias=True)))
+
+
+def test_whitening_of_equal_huge_and_flat_vectors(spark):
+    def run(vectors):
+        return whitened_embeddings(spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors)], SCHEMA)).collect()
+
+    assert run([[1.0, 2.0]] * 3) == []
+    assert [(r.component, round(abs(r.whitened), 9)) for r in run([[0.0, 1.0], [2.0, 1.0], [2.0, 1.0]])] == [(1, 1.0)] * 3
+    assert {r.deviation for r in run([[0.0], [1e12]])} == {None}
+
+
+def test_hilbert_keys_lead_through_every_cell_by_single_steps():
+    cells = np.array([(a, b, c) for a in range(8) for b in range(8) for c in range(8)])
+    path = cells[sorted(range(512), key=hilbert_keys(cells, 3).__getitem__)]
+    assert (np.abs(np.diff(path, axis=0)).sum(axis=1) == 1).all()
+
+
+def brute_negatives(rows):
+    x, ids, labels = whole(rows), np.array([r[0] for r in rows]), np.array([r[2] for r in rows])
+    found = set()
+    for i in np.flatnonzero(ids % 100 == 0):
+        score = x @ x[i]
+        order = np.lexsort((ids, -score))
+        other = order[labels[order] != labels[i]]
+        for j in [j for j in order if labels[j] == labels[i] and j != i][:5]:
+            hard = [k for k in other if 30 * score[j] <= 100 * score[k] <= 90 * score[j]][:10]
+            found |= {(ids[i], ids[j], n, ids[k], score[j], score[k]) for n, k in enumerate(hard, 1)}
+    return found
+
+
+def test_hard_negatives_match_a_search_of_all_rows(spark, monkeypatch):
+    # Small blocks, so that bounds rule some out.
+    monkeypatch.setattr("hearthwatch.llm.hard_negatives.CANDIDATES", 16)
+    usable, rows = made_up(4)
+    same = [(5000 + i, usable[0][1], i % 3) for i in range(300)]
+    got = hard_negatives(spark.createDataFrame(rows + same + same[:9] + [(None, usable[0][1], 1)], SCHEMA)).collect()
+    zero = [(len(usable) + 50, [0.0] * 32, 0)]
+    assert len(got) == len(set(got)) and set(map(tuple, got)) == brute_negatives(usable + zero + same)
