@@ -20,7 +20,7 @@ NEVER = 1 << 31
 SHORT = 100
 
 # A worker remembers the ids of this many texts, and of none longer than this, then starts afresh.
-REMEMBERED, REMEMBERED_CHARS = 1 << 19, 64
+REMEMBERED, REMEMBERED_CHARS = 1 << 18, 64
 
 
 class WordVocabulary:
@@ -31,7 +31,6 @@ class WordVocabulary:
         self.end, self.ids = file["model"]["end_of_word_suffix"], file["model"]["vocab"]
         self.ranks = {(a, b): rank for rank, (a, b) in enumerate(file["model"]["merges"])}
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
-        self.token_of = {i: t for t, i in (self.ids | self.special).items()}
         self.rules = Tokenizer.from_str(tokenizer_json)
         self.pattern = regex.compile(file["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
 
@@ -126,6 +125,12 @@ class TextEncoder:
         return b"".join(map(self.stretches.__getitem__, (text.lower() if text.isascii() else text).replace("\n", " ").split(" ")))
 
 
+def tokens_by_id(tokenizer_json: str) -> dict[int, str]:
+    """Every token of a tokenizer file, special ones included."""
+    file = json.loads(tokenizer_json)
+    return {i: t for t, i in file["model"]["vocab"].items()} | {t["id"]: t["content"] for t in file["added_tokens"]}
+
+
 def encode_words(df: DataFrame, text: str, tokenizer_json: str) -> DataFrame:
     """Add ``ids`` (binary: consecutive little-endian unsigned 32-bit token ids) of every whole ``text``.
 
@@ -149,7 +154,7 @@ def decode_words(df: DataFrame, tokenizer_json: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = WordVocabulary(shared.value).token_of
+        tokens = tokens_by_id(shared.value)
         for batch in batches:
             yield pa.array([" ".join(map(tokens.__getitem__, array("I", i.as_py() or b""))) for i in batch], pa.string())
 
