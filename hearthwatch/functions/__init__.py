@@ -21,13 +21,14 @@ from hearthwatch.functions.time import (
     day_bucket,
     day_of_week,
     epoch_seconds,
-    exact_mean_rounded,
+    exact_part,
     fact_key,
     hour_bucket,
     hour_of_day,
-    micro_units,
+    rest_part,
     month_start,
     round_measure,
+    total_of_parts,
 )
 
 __all__ = [
@@ -36,11 +37,11 @@ __all__ = [
     "day_bucket",
     "day_of_week",
     "epoch_seconds",
-    "exact_mean_rounded",
+    "exact_part",
     "fact_key",
     "hour_bucket",
     "hour_of_day",
-    "micro_units",
+    "rest_part",
     "month_start",
     "normalize_code",
     "normalize_email",
@@ -53,5 +54,6 @@ __all__ = [
     "parse_number",
     "parse_wall_clock",
     "round_measure",
+    "total_of_parts",
     "strip_text",
 ]

@@ -64,22 +64,20 @@ def round_measure(c: Column, digits: int) -> Column:
     return F.round(c * F.lit(scale)) / F.lit(scale)
 
 
-# Values are summed exactly as integer millionths when no larger than this.
-EXACT_LIMIT = 1e9
-MICRO = 1_000_000
+def exact_part(c: Column) -> Column:
+    """A double as a decimal with twelve places, so that sums don't depend on the order of rows.
 
+    NULL for what has no such decimal: NaN, infinities, and values of 1e16 and
+    more, between which a double has no fractions left to lose.
+    """
+    return c.try_cast("decimal(28,12)")
 
-def micro_units(c: Column) -> Column:
-    """A double as an exact count of millionths, NULL when too large to hold exactly."""
-    return F.when(F.abs(c) < F.lit(EXACT_LIMIT), F.round(c * F.lit(float(MICRO))).cast("long"))
 
+def rest_part(c: Column) -> Column:
+    """What :func:`exact_part` leaves out."""
+    return F.when(exact_part(c).isNull(), c)
 
-def exact_mean_rounded(micro_sum: Column, micro_n: Column, total: Column, n: Column, digits: int) -> Column:
-    """Mean rounded as :func:`round_measure` does, independent of summation order.
 
-    ``micro_sum``/``micro_n`` are the sum and count of :func:`micro_units`; the
-    mean is one division of two exact integers. When some value was too large
-    for exact units, it is ``total / n`` instead.
-    """
-    exact = micro_sum.cast("double") / (micro_n * MICRO).cast("double")
-    return F.when(n > 0, round_measure(F.when(micro_n == n, exact).otherwise(total / n), digits))
+def total_of_parts(exact: Column, rest: Column) -> Column:
+    """The sum, as a double, of values summed up in their two parts."""
+    return F.coalesce(exact.cast("double"), F.lit(0.0)) + F.coalesce(rest, F.lit(0.0))

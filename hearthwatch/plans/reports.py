@@ -11,6 +11,7 @@ from hearthwatch.plans.warehouse import (
     TEMPERATURE,
     device_room_pairs,
     reading_partials,
+    temperature_sum,
     single_row_counts,
 )
 
@@ -284,7 +285,7 @@ def room_temperature_daily(readings: DataFrame, devices: DataFrame, rooms: DataF
         F.sum(F.col("temp_n") * p).cast("long").alias("readings"),
         F.min("temp_min").alias("min_c"),
         F.max("temp_max").alias("max_c"),
-        (F.sum(F.col("temp_sum") * p) / F.sum(F.col("temp_n") * p)).alias("mean_c"),
+        (F.sum(temperature_sum() * p) / F.sum(F.col("temp_n") * p)).alias("mean_c"),
     )
 
 

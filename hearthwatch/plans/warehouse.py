@@ -18,10 +18,11 @@ from hearthwatch.functions import (
     day_of_week,
     fact_key,
     hour_bucket,
-    exact_mean_rounded,
+    exact_part,
     hour_of_day,
-    micro_units,
+    rest_part,
     round_measure,
+    total_of_parts,
 )
 
 # Metric names pivoted into the fact, matched exactly (case-sensitive).
@@ -85,32 +86,46 @@ def _metric(name: str) -> Column:
     return F.when(F.col("metric_type") == name, F.col("metric_value"))
 
 
+# How each measure of the partials is combined with another of the same device and time.
+PARTIALS = {
+    "readings": F.sum, "temp_exact": F.sum, "temp_rest": F.sum, "temp_n": F.sum, "temp_min": F.min, "temp_max": F.max,
+    "power_sum": F.sum, "motion_max": F.max,
+}
+
+
 def reading_partials(readings: DataFrame, bucket: Column, bucket_name: str) -> DataFrame:
     """Mergeable per-device partial measures of readings over a time bucket.
 
-    ``readings`` counts non-null reading ids; temperature keeps sum and count
-    (also in exact millionths), plus min and max; power keeps its sum; motion its maximum.
+    ``readings`` counts non-null reading ids; temperature keeps its exact sum,
+    the sum of what is no decimal, count, min and max; power keeps its sum; motion its maximum.
     """
+    temperature = _metric(TEMPERATURE)
     return readings.groupBy("device_id", bucket.alias(bucket_name)).agg(
         F.count("reading_id").alias("readings"),
-        F.sum(_metric(TEMPERATURE)).alias("temp_sum"),
-        F.count(_metric(TEMPERATURE)).alias("temp_n"),
-        F.sum(micro_units(_metric(TEMPERATURE))).alias("temp_micro"),
-        F.count(micro_units(_metric(TEMPERATURE))).alias("temp_micro_n"),
-        F.min(_metric(TEMPERATURE)).alias("temp_min"),
-        F.max(_metric(TEMPERATURE)).alias("temp_max"),
+        F.sum(exact_part(temperature)).alias("temp_exact"),
+        F.sum(rest_part(temperature)).alias("temp_rest"),
+        F.count(temperature).alias("temp_n"),
+        F.min(temperature).alias("temp_min"),
+        F.max(temperature).alias("temp_max"),
         F.sum(_metric(POWER)).alias("power_sum"),
         F.max(_metric(MOTION)).alias("motion_max"),
     )
 
 
-def _mean(total: Column, n: Column) -> Column:
-    return F.when(n > 0, total / n)
+def merged_partials(partials: DataFrame, bucket_name: str) -> DataFrame:
+    """One row per device and time from any number of partials of each, in the same columns."""
+    combined = [combine(name).cast(partials.schema[name].dataType).alias(name) for name, combine in PARTIALS.items()]
+    return partials.groupBy("device_id", bucket_name).agg(*combined)
+
+
+def temperature_sum() -> Column:
+    """The sum of temperatures from partial columns."""
+    return total_of_parts(F.col("temp_exact"), F.col("temp_rest"))
 
 
-def fact_temperature() -> Column:
-    """The fact's mean temperature from partial columns, rounded to 2 places."""
-    return exact_mean_rounded(F.col("temp_micro"), F.col("temp_micro_n"), F.col("temp_sum"), F.col("temp_n"), 2)
+def mean_temperature() -> Column:
+    """The mean temperature from partial columns; NULL without any."""
+    return F.when(F.col("temp_n") > 0, temperature_sum() / F.col("temp_n"))
 
 
 def hourly_fact_from_partials(partials: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -126,7 +141,7 @@ def hourly_fact_from_partials(partials: DataFrame, pairs: DataFrame) -> DataFram
         hour_of_day(hour).alias("hour_of_day"),
         day_of_week(hour).alias("day_of_week"),
         (F.col("readings") * p).alias("total_readings_sent"),
-        fact_temperature().alias("avg_temperature_c"),
+        round_measure(mean_temperature(), 2).alias("avg_temperature_c"),
         round_measure(F.col("power_sum") * p, 4).alias("total_power_kwh"),
         F.col("motion_max").alias("motion_triggered_count"),
     )
@@ -151,7 +166,7 @@ def fact_telemetry_daily(readings: DataFrame, devices: DataFrame, rooms: DataFra
         "room_id",
         "event_date",
         (F.col("readings") * p).alias("total_readings_sent"),
-        _mean(F.col("temp_sum"), F.col("temp_n")).alias("avg_temperature_c"),
+        mean_temperature().alias("avg_temperature_c"),
         (F.col("power_sum") * p).alias("total_power_kwh"),
         F.col("motion_max").alias("motion_max"),
     )

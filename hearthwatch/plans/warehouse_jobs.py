@@ -68,15 +68,12 @@ class Warehouse:
         return df
 
     def _write(self, tables: dict[str, DataFrame]) -> None:
-        parts = {}
-        prepared = {}
-        for name, df in tables.items():
-            if name in DATE_PARTITIONED:
-                src, part = DATE_PARTITIONED[name]
-                df = df.withColumn(part, day_bucket(F.col(src)))
-                parts[name] = [part]
-            prepared[name] = df
-        self.store.write(prepared, partition_by=parts)
+        dated = {name: DATE_PARTITIONED[name] for name in tables if name in DATE_PARTITIONED}
+        prepared = {
+            name: df.withColumn(dated[name][1], day_bucket(F.col(dated[name][0]))) if name in dated else df
+            for name, df in tables.items()
+        }
+        self.store.write(prepared, {name: date for name, (_, date) in dated.items()})
 
     def stage(self, source_dir: str) -> DataFrame:
         """Land every present source as an all-text staging table; absent ones keep their last table."""
@@ -162,14 +159,13 @@ def quarantine_bad_readings(spark: SparkSession, source_dir: str) -> DataFrame:
 class IncrementalHourlyFact:
     """An hourly fact kept current by merging batches of readings.
 
-    Each batch is reduced to per-device-hour partials and appended once under
-    its label. Every device-room-hour the batch touches is then recomputed from
-    the partials of all batches merged so far, and the new rows are appended
-    as the latest version of those keys. Merging a label again changes nothing.
+    Beside the fact, the store keeps one mergeable partial row per device and
+    hour, and the labels merged so far. A merge folds the batch into the
+    partials and publishes all three tables together, so it happens once or not
+    at all, and merging a label again changes nothing. Its cost grows with the
+    hourly tables and the batch, not with the readings merged before.
     """
 
-    KEYS = ("device_id", "room_id", "event_hour")
-
     def __init__(self, spark: SparkSession, store: TableStore, devices: DataFrame, rooms: DataFrame):
         use_utc(spark)
         self.spark = spark
@@ -178,35 +174,16 @@ class IncrementalHourlyFact:
 
     def merge(self, readings: DataFrame, label: str) -> None:
         partials = wh.reading_partials(readings, hour_bucket(F.col("timestamp")), "event_hour")
-        self.store.append("merge.partials", partials, label)
-        if label in self.store.batches("merge.fact"):
-            return
-        batch_keys = partials.select("device_id", "event_hour").distinct()
-        everything = self.store.read_appended("merge.partials")
-        cond = (everything["device_id"] == batch_keys["device_id"]) & everything["event_hour"].eqNullSafe(
-            batch_keys["event_hour"]
-        )
-        relevant = everything.join(batch_keys, cond, "left_semi")
-        combined = relevant.groupBy("device_id", "event_hour").agg(
-            F.sum("readings").alias("readings"),
-            F.sum("temp_sum").alias("temp_sum"),
-            F.sum("temp_n").alias("temp_n"),
-            F.sum("temp_micro").alias("temp_micro"),
-            F.sum("temp_micro_n").alias("temp_micro_n"),
-            F.min("temp_min").alias("temp_min"),
-            F.max("temp_max").alias("temp_max"),
-            F.sum("power_sum").alias("power_sum"),
-            F.max("motion_max").alias("motion_max"),
-        )
-        rows = wh.hourly_fact_from_partials(combined, self.pairs).withColumn("_label", F.lit(label)).withColumn(
-            "_seq", F.lit(len(self.store.batches("merge.fact")))
-        )
-        self.store.append("merge.fact", rows, label)
+        labels = self.spark.createDataFrame([(label,)], "label string")
+        if self.store.has("merge.labels"):
+            merged = self.store.read("merge.labels")
+            if not merged.where(F.col("label") == label).isEmpty():
+                return
+            labels = labels.union(merged)
+            partials = wh.merged_partials(partials.unionByName(self.store.read("merge.partials")), "event_hour")
+        fact = wh.hourly_fact_from_partials(partials, self.pairs)
+        self.store.write({"merge.labels": labels, "merge.partials": partials, "merge.fact": fact})
 
     def fact(self) -> DataFrame:
-        """The stored fact: the latest version of every key."""
-        log = self.store.read_appended("merge.fact")
-        if log is None:
-            raise KeyError("nothing merged yet")
-        latest = log.groupBy(*self.KEYS).agg(F.max_by(F.struct(*wh.FACT_COLUMNS), F.col("_seq")).alias("r"))
-        return latest.select("r.*")
+        """The stored fact, one row per device, room and hour."""
+        return self.store.read("merge.fact")

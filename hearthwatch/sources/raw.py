@@ -1,15 +1,22 @@
 """Reading the nine raw sources and landing them as all-text staging frames.
 
 A source is found in a folder by name, as ``<name>.parquet``, ``<name>.csv``
-or ``<name>.json`` (a file or a folder of part files). CSV is read with a
-header and no type inference; JSON as one array of records per file or as
-JSON Lines. Whatever the format, staging turns every column into text.
+or ``<name>.json`` (a file or a folder of part files). CSV files have a header
+each; a JSON file holds one array of records or one record per line. Files of a
+source may differ in their columns and in the order of these: they are put
+together by column name. Whatever the format, staging turns every column into text.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Column names of each source in delivery order.
@@ -60,44 +67,107 @@ NULL_TOKENS = (
 
 FORMATS = ("parquet", "csv", "json")
 
+# Files whose first bytes are looked at together.
+LOOKUPS = 16
+
 
 def text_schema(name: str) -> T.StructType:
     """All-text schema of a source."""
     return T.StructType([T.StructField(c, T.StringType()) for c in SOURCE_COLUMNS[name]])
 
 
-def _reader(spark: SparkSession, fmt: str, name: str, path: str):
-    if fmt == "csv":
-        return spark.read.options(
-            header=True, inferSchema=False, multiLine=True, escape='"', encoding="UTF-8",
-            ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, mode="FAILFAST",
-        )
-    if fmt == "json":
-        # A first line that is a whole object means one record per line; otherwise the file is one array.
-        first = spark.read.text(path).where("trim(value) <> ''").head(1)
-        return spark.read.options(
-            multiLine=not (first and first[0].value.strip().endswith("}")), primitivesAsString=True, mode="FAILFAST", encoding="UTF-8"
-        ).schema(text_schema(name))
-    return spark.read
+def listed_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path``, ``modificationTime`` and ``length`` of every file at a path; no rows if there is nothing."""
+    try:
+        return spark.read.format("binaryFile").load(path).select("path", "modificationTime", "length")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "path string, modificationTime timestamp, length long")
+
+
+def _alike(spark: SparkSession, path: str, look: Callable[[str], object]) -> dict[object, list[str]]:
+    """The files at ``path`` by what ``look`` finds at their start."""
+    files = sorted(r.path for r in listed_files(spark, path).where("length > 0").select("path").collect())
+    with ThreadPoolExecutor(LOOKUPS) as pool:
+        found = list(pool.map(look, files))
+    groups = defaultdict(list)
+    for key, file in zip(found, files):
+        groups[key].append(file)
+    return groups
+
+
+def holds_array(spark: SparkSession, file: str) -> bool:
+    """Whether a JSON file is one array of records, and not one record per line."""
+    # Only what stands before the first record is read, however long the first line is.
+    before = spark.read.text(file, lineSep="{").head(1)
+    return bool(before) and "[" in before[0].value
+
+
+def _read_csv(spark: SparkSession, path: str, line_breaks: bool) -> DataFrame | None:
+    reader = spark.read.options(
+        header=True, inferSchema=False, multiLine=line_breaks, escape='"', encoding="UTF-8",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, mode="FAILFAST",
+    )
+    by_header = _alike(spark, path, lambda file: tuple(reader.csv(file).columns))
+    parts = [
+        reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in header])).csv(files)
+        for header, files in by_header.items() if header
+    ]
+    return _together(parts)
+
+
+def _read_json(spark: SparkSession, path: str) -> DataFrame | None:
+    reader = spark.read.options(primitivesAsString=True, mode="FAILFAST", encoding="UTF-8")
+    by_layout = _alike(spark, path, lambda file: holds_array(spark, file))
+    found = _together([reader.json(files, multiLine=array) for array, files in by_layout.items()])
+    if found is None:
+        return None
+    nested = {f.name for f in found.schema.fields if isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType))}
+    return found.select(*[F.to_json(_quote(c)).alias(c) if c in nested else F.col(_quote(c)) for c in found.columns])
+
+
+def _together(parts: list[DataFrame]) -> DataFrame | None:
+    """All rows, matched by column name; a column that a part lacks is null there."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts) if parts else None
+
+
+def source_format(spark: SparkSession, source_dir: str, name: str) -> str:
+    """The first format in which a folder holds a source. Raises ``FileNotFoundError`` when there is none."""
+    for fmt in FORMATS:
+        if not listed_files(spark, f"{source_dir.rstrip('/')}/{name}.{fmt}").isEmpty():
+            return fmt
+    raise FileNotFoundError(f"source {name} not found in {source_dir}")
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str | None = None) -> DataFrame:
-    """Read one raw source as delivered: all its columns in their order, then missing ones as nulls.
+def read_source(
+    spark: SparkSession, source_dir: str, name: str, fmt: str | None = None, line_breaks: bool = True
+) -> DataFrame:
+    """Read one raw source as delivered: all columns that its files have, then known ones they lack as nulls.
 
     Tries Parquet, CSV, then JSON unless ``fmt`` is given. Raises
-    ``FileNotFoundError`` when the source is absent in every format.
+    ``FileNotFoundError`` when the source is absent in every format. With
+    ``line_breaks`` a CSV value may hold line breaks, and each file is read by
+    one task; without, large files are split. JSON values that are objects or
+    lists stay JSON text. To find all columns, JSON is read once more.
     """
-    base = source_dir.rstrip("/")
     for f in (fmt,) if fmt else FORMATS:
+        path = f"{source_dir.rstrip('/')}/{name}.{f}"
         try:
-            path = f"{base}/{name}.{f}"
-            df = _reader(spark, f, name, path).format(f).load(path)
+            if f == "parquet":
+                df = spark.read.parquet(path)
+            else:
+                df = _read_csv(spark, path, line_breaks) if f == "csv" else _read_json(spark, path)
         except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err.getCondition() or "") or "Path does not exist" in str(err):
+            if err.getCondition() == "PATH_NOT_FOUND":
                 continue
             raise
-        types = dict(df.dtypes)
-        wanted = df.columns + [c for c in SOURCE_COLUMNS.get(name, ()) if c not in types]
+        if df is None:
+            continue
+        types, known = dict(df.dtypes), SOURCE_COLUMNS.get(name, ())
+        # JSON records have no order of columns, so the known ones come first.
+        columns = sorted(df.columns, key=lambda c: known.index(c) if c in known else len(known)) if f == "json" else df.columns
+        wanted = columns + [c for c in known if c not in types]
         if wanted == df.columns and all(t == "string" for t in types.values()):
             return df
         return df.selectExpr(

@@ -1,38 +1,25 @@
-"""A folder of versioned Parquet tables with an append-only commit log.
-
-Each write goes to a new folder; a table becomes visible only when its commit
-record is appended, and a group of tables written together is committed by a
-single record file. Readers always see the latest committed version, so an
-interrupted job leaves the previous tables in place and a rerun replaces them
-whole. Nothing is deleted: older versions stay until the folder's owner
-removes them.
+"""Named Parquet tables in a folder, replaced as a whole.
+
+Every write goes to a new folder. Once all its tables are complete, one file of
+the plain Parquet table ``published`` says where they are, so readers see either
+all earlier tables or all new ones, and a run that stops part way changes
+nothing. Older folders stay until their owner removes them.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
-
-# Batch label prefix of a compacted snapshot.
-SNAPSHOT = "snapshot-through-"
+from pyspark.sql import functions as F
 
 # Tables of one publish written at the same time.
 WRITE_PARALLELISM = 8
 
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("name", T.StringType(), False),
-        T.StructField("path", T.StringType(), False),
-        T.StructField("version", T.LongType(), False),
-        T.StructField("batch", T.StringType(), False),
-    ]
-)
+PUBLISHED = "name string, path string, published_at long"
 
 
 class TableStore:
@@ -41,130 +28,49 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._commits = f"{self.root}/_commits"
-        self._cached: list | None = None
-
-    def refresh(self) -> None:
-        """Forget the cached commit log, to see commits made by other writers."""
-        self._cached = None
-
-    def _log(self) -> list:
-        if self._cached is None:
-            try:
-                self._cached = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits).collect()
-            except AnalysisException as err:
-                if "PATH_NOT_FOUND" in str(err.getCondition() or "") or "Path does not exist" in str(err):
-                    self._cached = []
-                else:
-                    raise
-        return self._cached
-
-    def _latest(self) -> dict[str, str]:
-        latest: dict[str, tuple[int, str]] = {}
-        for row in self._log():
-            if row.name not in latest or row.version > latest[row.name][0]:
-                latest[row.name] = (row.version, row.path)
-        return {name: path for name, (_, path) in latest.items()}
+
+    def _current(self) -> DataFrame:
+        """``name`` and ``path`` of every table as last published."""
+        try:
+            published = self.spark.read.schema(PUBLISHED).parquet(f"{self.root}/published")
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            published = self.spark.createDataFrame([], PUBLISHED)
+        return published.groupBy("name").agg(F.max_by("path", "published_at").alias("path"))
 
     def names(self) -> list[str]:
-        return sorted(self._latest())
+        return sorted(r.name for r in self._current().select("name").collect())
 
     def has(self, name: str) -> bool:
-        return name in self._latest()
-
-    def path(self, name: str) -> str:
-        latest = self._latest()
-        if name not in latest:
-            raise KeyError(f"no committed table {name} in {self.root}")
-        return latest[name]
+        return not self._current().where(F.col("name") == name).isEmpty()
 
     def read(self, name: str) -> DataFrame:
-        """The latest committed version of a table."""
-        return self.spark.read.parquet(self.path(name))
-
-    def batches(self, name: str) -> list[str]:
-        """Committed batch labels of an append-only table (see :meth:`append`)."""
-        return sorted({r.batch for r in self._log() if r.name == name and not r.batch.startswith(SNAPSHOT)})
-
-    def read_appended(self, name: str) -> DataFrame | None:
-        """All committed batches of an append-only table, or None when there are none.
-
-        After a compaction, its snapshot stands for every batch committed
-        before it.
+        """A table as last published."""
+        found = self._current().where(F.col("name") == name).first()
+        if found is None:
+            raise KeyError(f"no table {name} in {self.root}")
+        return self.spark.read.parquet(found.path)
+
+    def write(self, tables: dict[str, DataFrame], dated: dict[str, str] | None = None) -> None:
+        """Write several tables and publish them together, replacing earlier ones of the same names.
+
+        ``dated`` names the date column by which a table is partitioned. Its
+        rows are first brought together by date, so a date has few files; the
+        planner splits dates that are too large for one.
         """
-        rows = [r for r in self._log() if r.name == name]
-        snapshots = [r for r in rows if r.batch.startswith(SNAPSHOT)]
-        if snapshots:
-            latest = max(snapshots, key=lambda r: r.version)
-            rows = [latest] + [r for r in rows if r.version > latest.version and not r.batch.startswith(SNAPSHOT)]
-        paths = sorted({r.path for r in rows})
-        if not paths:
-            return None
-        return self.spark.read.parquet(*paths)
-
-    def pending(self, name: str) -> int:
-        """Batches of an append-only table committed since its latest snapshot."""
-        rows = [r for r in self._log() if r.name == name]
-        snaps = [r.version for r in rows if r.batch.startswith(SNAPSHOT)]
-        since = max(snaps) if snaps else -1
-        return sum(1 for r in rows if r.version > since and not r.batch.startswith(SNAPSHOT))
-
-    def compact(self, name: str, fold: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the batches of an append-only table by one folded snapshot.
-
-        ``fold`` turns the table as read now into an equivalent, smaller
-        table with the same columns. Batches committed while the snapshot is
-        written stay visible beside it.
-        """
-        self.refresh()
-        current = self.read_appended(name)
-        if current is None:
-            return
-        covered = max(r.version for r in self._log() if r.name == name)
-        path = self._new_path(name)
-        fold(current).write.mode("errorifexists").parquet(path)
-        self._commit([(name, path, f"{SNAPSHOT}{covered}")], version=covered)
-
-    def _commit(self, entries: list[tuple[str, str, str]], version: int | None = None) -> None:
-        version = time.time_ns() if version is None else version
-        rows = [(name, path, version, batch) for name, path, batch in entries]
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self._commits
-        )
-        self._cached = None
-
-    def _new_path(self, name: str) -> str:
-        return f"{self.root}/{name}/{time.time_ns()}-{uuid.uuid4().hex[:12]}"
-
-    def write(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> None:
-        """Write several tables and publish them together, replacing earlier versions.
-
-        If any write fails nothing is published and readers keep seeing the
-        previous versions.
-        """
-        def write_one(name: str) -> tuple[str, str, str]:
-            path = self._new_path(name)
-            writer = tables[name].write.mode("errorifexists")
-            parts = (partition_by or {}).get(name)
-            if parts:
-                writer = writer.partitionBy(*parts)
-            writer.parquet(path)
-            return name, path, "full"
+        folder = f"{self.root}/run-{time.time_ns()}-{uuid.uuid4().hex[:12]}"
+
+        def write_one(name: str) -> tuple[str, str]:
+            df, path = tables[name], f"{folder}/{name}"
+            if date := (dated or {}).get(name):
+                df.hint("rebalance", date).write.partitionBy(date).parquet(path)
+            else:
+                df.write.parquet(path)
+            return name, path
 
         # Independent tables are written as concurrent Spark jobs.
         with ThreadPoolExecutor(max_workers=min(len(tables), WRITE_PARALLELISM) or 1) as pool:
-            entries = list(pool.map(write_one, list(tables)))
-        self._commit(entries)
-
-    def append(self, name: str, df: DataFrame, batch: str) -> bool:
-        """Add one batch to an append-only table exactly once.
-
-        A batch label already committed is skipped, so replaying a batch after
-        a failure never doubles it. Returns whether the batch was written.
-        """
-        if batch in self.batches(name):
-            return False
-        path = self._new_path(name)
-        df.write.mode("errorifexists").parquet(path)
-        self._commit([(name, path, batch)])
-        return True
+            written = list(pool.map(write_one, tables))
+        rows = [(name, path, time.time_ns()) for name, path in written]
+        self.spark.createDataFrame(rows, PUBLISHED).coalesce(1).write.mode("append").parquet(f"{self.root}/published")

@@ -1,32 +1,34 @@
 """Streaming jobs over reading and alert files arriving in a landing location.
 
-Sources are file streams of all-text rows (Parquet by default), cleaned with
-the same rules as the batch jobs. Stateless jobs append to a file sink, which
-Spark commits exactly once per micro-batch. Running aggregates append
-per-batch partials through :class:`PartialAggregateSink`, so late data of any
-age is counted in its own hour without unbounded streaming state. The
-checkpoint location records progress: a stopped job restarted on the same
-checkpoint resumes where it left off, neither losing nor doubling rows.
+Sources are file streams of all-text rows, cleaned with the same rules as the
+batch jobs. Stateless jobs append to a file sink, which Spark commits exactly
+once per micro-batch. Running aggregates live in Spark's state store, and every
+batch replaces a stored table with their current rows, so late data of any age
+is counted in its own hour. The checkpoint location records progress: a stopped
+job restarted on the same checkpoint resumes where it left off, neither losing
+nor doubling rows.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hearthwatch.functions import day_of_week, fact_key, hour_bucket, hour_of_day, round_measure
+from hearthwatch.functions import hour_bucket
 from hearthwatch.plans import alerts as al
 from hearthwatch.plans import warehouse as wh
 from hearthwatch.plans.cleaning import clean
+from hearthwatch.plans.tables import Sources
+from hearthwatch.plans.warehouse_jobs import default_store
 from hearthwatch.session import use_utc
 from hearthwatch.sources import TableStore
-from hearthwatch.sources.raw import text_schema
-from hearthwatch.streaming.sinks import PartialAggregateSink
+from hearthwatch.sources.raw import holds_array, listed_files, source_format, text_schema
+from hearthwatch.streaming.sinks import DISK_STATE, keep_current, start
 
 
 def landing_glob(source_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -35,13 +37,18 @@ def landing_glob(source_dir: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_stream(
-    spark: SparkSession, path: str, name: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, name: str, fmt: str = "parquet", max_files_per_trigger: int | None = None,
+    arrays: bool = False,
 ) -> DataFrame:
-    """A cleaned stream of one source's rows arriving as files under ``path``."""
+    """A cleaned stream of one source's rows arriving as files under ``path``.
+
+    JSON files hold one record per line, or one array of records each with ``arrays``.
+    """
     use_utc(spark)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", DISK_STATE)
     reader = spark.readStream.schema(text_schema(name)).format(fmt)
     if fmt == "json":
-        reader = reader.option("multiLine", True).option("mode", "FAILFAST")
+        reader = reader.options(multiLine=arrays, mode="FAILFAST")
     if fmt == "csv":
         reader = reader.option("header", True)
     if max_files_per_trigger:
@@ -67,10 +74,6 @@ class StreamRun:
         return TableStore(spark, f"{self.root}/store")
 
 
-def _start(writer, available_now: bool) -> StreamingQuery:
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
-
-
 # Stateless appends -----------------------------------------------------------
 
 def telemetry_to_core(readings: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
@@ -81,7 +84,7 @@ def telemetry_to_core(readings: DataFrame, run: StreamRun, available_now: bool =
         .option("path", run.output)
         .outputMode("append")
     )
-    return _start(writer, available_now)
+    return start(writer, available_now)
 
 
 def dedupe_readings(readings: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
@@ -97,7 +100,7 @@ def dedupe_readings(readings: DataFrame, run: StreamRun, available_now: bool = T
         .option("path", run.output)
         .outputMode("append")
     )
-    return _start(writer, available_now)
+    return start(writer, available_now)
 
 
 def read_output(spark: SparkSession, run: StreamRun) -> DataFrame:
@@ -107,116 +110,34 @@ def read_output(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 # Running aggregates ------------------------------------------------------------
 
-def _foreach(stream: DataFrame, sink: PartialAggregateSink, run: StreamRun, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", run.checkpoint)
-    return _start(writer, available_now)
+def hourly_fact(
+    readings: DataFrame, devices: DataFrame, rooms: DataFrame, run: StreamRun, available_now: bool = True
+) -> StreamingQuery:
+    """Keep the table ``hourly_fact`` current from streamed readings and static devices and rooms."""
+    partials = wh.reading_partials(readings, hour_bucket(F.col("timestamp")), "event_hour")
+    pairs = wh.device_room_pairs(devices, rooms)
+    store = run.store(readings.sparkSession)
+    return keep_current(
+        partials, store, "hourly_fact", run.checkpoint, lambda rows: wh.hourly_fact_from_partials(rows, pairs), available_now
+    )
 
 
-def hourly_fact_sink(store: TableStore, devices: DataFrame, rooms: DataFrame) -> PartialAggregateSink:
-    """Per-batch device-room-hour partials, combined into the hourly fact."""
-    pairs = wh.device_room_pairs(devices, rooms)
+def device_last_seen(readings: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
+    """Keep the table ``device_last_seen`` current: per device, readings seen and the latest reading time."""
+    seen = readings.groupBy("device_id").agg(F.count(F.lit(1)).alias("readings"), F.max("timestamp").alias("last_seen"))
+    return keep_current(seen, run.store(readings.sparkSession), "device_last_seen", run.checkpoint, available_now=available_now)
+
 
-    def partial(batch: DataFrame) -> DataFrame:
-        p = wh.reading_partials(batch, hour_bucket(F.col("timestamp")), "event_hour").join(pairs, "device_id")
-        return p.select(
-            "device_id", "room_id", "event_hour",
-            (F.col("readings") * F.col("pairs")).alias("readings"),
-            "temp_sum", "temp_n", "temp_micro", "temp_micro_n",
-            (F.col("power_sum") * F.col("pairs")).alias("power_sum"),
-            "motion_max",
-        )
-
-    def merge(log: DataFrame) -> DataFrame:
-        return log.groupBy("device_id", "room_id", "event_hour").agg(
-            F.sum("readings").alias("readings"),
-            F.sum("temp_sum").alias("temp_sum"),
-            F.sum("temp_n").alias("temp_n"),
-            F.sum("temp_micro").alias("temp_micro"),
-            F.sum("temp_micro_n").alias("temp_micro_n"),
-            F.sum("power_sum").alias("power_sum"),
-            F.max("motion_max").alias("motion_max"),
-        )
-
-    def finish(agg: DataFrame) -> DataFrame:
-        hour = F.col("event_hour")
-        return agg.select(
-            fact_key(F.col("device_id"), hour).alias("fact_key"),
-            "device_id", "room_id", "event_hour",
-            hour_of_day(hour).alias("hour_of_day"),
-            day_of_week(hour).alias("day_of_week"),
-            F.col("readings").cast("long").alias("total_readings_sent"),
-            wh.fact_temperature().alias("avg_temperature_c"),
-            round_measure(F.col("power_sum"), 4).alias("total_power_kwh"),
-            F.col("motion_max").alias("motion_triggered_count"),
-        )
-
-    return PartialAggregateSink(store, "hourly_fact", partial, merge, finish)
-
-
-def device_last_seen_sink(store: TableStore) -> PartialAggregateSink:
-    """Per device: readings seen and the latest reading time."""
-
-    def partial(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("device_id").agg(
-            F.count(F.lit(1)).alias("readings"), F.max("timestamp").alias("last_seen")
-        )
-
-    def merge(log: DataFrame) -> DataFrame:
-        return log.groupBy("device_id").agg(
-            F.sum("readings").cast("long").alias("readings"), F.max("last_seen").alias("last_seen")
-        )
-
-    return PartialAggregateSink(store, "device_last_seen", partial, merge, lambda merged: merged)
-
-
-def alert_summary_sink(store: TableStore) -> PartialAggregateSink:
-    """Per security level: alerts seen and unresolved alerts seen."""
-
-    def partial(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("security_level").agg(
-            F.count(F.lit(1)).alias("alert_count"),
-            F.count_if(F.col("resolved_at").isNull()).alias("active_unresolved"),
-        )
-
-    def merge(log: DataFrame) -> DataFrame:
-        return log.groupBy("security_level").agg(
-            F.sum("alert_count").cast("long").alias("alert_count"),
-            F.sum("active_unresolved").cast("long").alias("active_unresolved"),
-        )
-
-    return PartialAggregateSink(store, "alert_summary", partial, merge, lambda merged: merged)
-
-
-def open_alerts_sink(store: TableStore) -> PartialAggregateSink:
-    """Per device with open alerts: how many, the oldest, and the most severe level."""
-
-    def partial(batch: DataFrame) -> DataFrame:
-        return (
-            batch.where(F.col("resolved_at").isNull())
-            .groupBy("device_id")
-            .agg(
-                F.count(F.lit(1)).alias("open_alerts"),
-                F.min("timestamp").alias("oldest_open"),
-                F.max(al.severity(F.col("security_level"))).alias("worst"),
-            )
-        )
-
-    def merge(log: DataFrame) -> DataFrame:
-        return log.groupBy("device_id").agg(
-            F.sum("open_alerts").cast("long").alias("open_alerts"),
-            F.min("oldest_open").alias("oldest_open"),
-            F.max("worst").alias("worst"),
-        )
-
-    def finish(merged: DataFrame) -> DataFrame:
-        return merged.select("device_id", "open_alerts", "oldest_open", al.level_name(F.col("worst")).alias("worst_level"))
-
-    return PartialAggregateSink(store, "open_alerts", partial, merge, finish)
-
-
-def run_aggregate(stream: DataFrame, sink: PartialAggregateSink, run: StreamRun, available_now: bool = True) -> StreamingQuery:
-    """Start a running-aggregate job feeding ``sink``."""
-    return _foreach(stream, sink, run, available_now)
+def alert_summary(alerts: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
+    """Keep the table ``alert_summary`` current: per security level, alerts and unresolved alerts seen."""
+    store = run.store(alerts.sparkSession)
+    return keep_current(al.alert_summary(alerts), store, "alert_summary", run.checkpoint, available_now=available_now)
+
+
+def open_alerts(alerts: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
+    """Keep the table ``open_alerts`` current: per device with open alerts, how many, the oldest, and the most severe level."""
+    store = run.store(alerts.sparkSession)
+    return keep_current(al.open_alert_backlog(alerts), store, "open_alerts", run.checkpoint, available_now=available_now)
 
 
 # Jobs over a source folder ------------------------------------------------------
@@ -229,27 +150,15 @@ READINGS = "telemetry_readings"
 ALERTS = "device_alert_logs"
 
 
-def listed_files(spark: SparkSession, path: str) -> DataFrame:
-    """``path``, ``modificationTime`` and ``length`` of every file that a stream of ``path`` finds."""
-    try:
-        return spark.read.format("binaryFile").load(path).select("path", "modificationTime", "length")
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], "path string, modificationTime timestamp, length long")
-
-
 def _note_files(store: TableStore, run: str, path: str) -> bool:
-    """Record files that are new to a run; return whether one recorded earlier was replaced since."""
-    files, noted = listed_files(store.spark, path), store.read_appended(f"files-{run}")
-    if noted is not None:
-        known = noted.toDF("known_path", "known_time", "known_length")
-        files = files.join(known, F.col("path") == F.col("known_path"), "left")
-        if not files.where("modificationTime <> known_time or length <> known_length").isEmpty():
+    """Record the files that a run has found; return whether one recorded earlier was replaced since."""
+    files = listed_files(store.spark, path)
+    if store.has(f"files-{run}"):
+        known = store.read(f"files-{run}")
+        files = files.union(known).distinct()
+        if not files.groupBy("path").count().where("count > 1").isEmpty():
             return True
-        files = files.where("known_path is null").select("path", "modificationTime", "length")
-    if not files.isEmpty():
-        store.append(f"files-{run}", files, uuid.uuid4().hex)
+    store.write({f"files-{run}": files})
     return False
 
 
@@ -263,9 +172,8 @@ class FolderStream:
     source: str
 
     def __post_init__(self) -> None:
-        from hearthwatch.plans.warehouse_jobs import default_store
-
-        self.path = landing_glob(self.source_dir, self.source)
+        self.format = source_format(self.spark, self.source_dir, self.source)
+        self.path = landing_glob(self.source_dir, self.source, self.format)
         self.runs = default_store(self.spark, self.source_dir, f"stream-{self.job}")
         name = self.runs.read("run").first()[0] if self.runs.has("run") else None
         if name is None or _note_files(self.runs, name, self.path):
@@ -276,7 +184,9 @@ class FolderStream:
         self.run = StreamRun(f"{self.runs.root}/run-{name}")
 
     def rows(self) -> DataFrame:
-        return read_stream(self.spark, self.path, self.source)
+        """The source as a stream; its JSON files are all laid out like the first."""
+        arrays = self.format == "json" and holds_array(self.spark, listed_files(self.spark, self.path).first().path)
+        return read_stream(self.spark, self.path, self.source, self.format, arrays=arrays)
 
     def finish(self, query: StreamingQuery) -> None:
         """Wait for the query, then record files that arrived while it ran."""
@@ -298,38 +208,31 @@ def stream_dedupe_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_output(spark, stream.run)
 
 
-def _aggregate(spark: SparkSession, source_dir: str, job: str, source: str, make_sink) -> DataFrame:
-    stream = FolderStream(spark, source_dir, job, source)
-    sink = make_sink(stream.run.store(spark))
-    stream.finish(run_aggregate(stream.rows(), sink, stream.run))
-    sink.compact_if_due()
-    current = sink.current()
-    if current is None:
-        raise RuntimeError(f"stream {job} consumed no batch")
-    return current
+def _table(
+    spark: SparkSession, source_dir: str, source: str, name: str, job: Callable[[DataFrame, StreamRun], StreamingQuery]
+) -> DataFrame:
+    """Run a job over a folder's source and return the table that it keeps."""
+    stream = FolderStream(spark, source_dir, name, source)
+    stream.finish(job(stream.rows(), stream.run))
+    return stream.run.store(spark).read(name)
 
 
 def stream_fact_telemetry_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maintain the hourly fact from streamed readings and static devices and rooms."""
-    from hearthwatch.plans.tables import Sources
-
     s = Sources(spark, source_dir)
-    return _aggregate(
-        spark, source_dir, "fact_telemetry_hourly", READINGS,
-        lambda store: hourly_fact_sink(store, s.devices, s.rooms),
-    )
+    return _table(spark, source_dir, READINGS, "hourly_fact", lambda rows, run: hourly_fact(rows, s.devices, s.rooms, run))
 
 
 def stream_device_last_seen(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep per-device reading counts and latest reading time from streamed readings."""
-    return _aggregate(spark, source_dir, "device_last_seen", READINGS, device_last_seen_sink)
+    return _table(spark, source_dir, READINGS, "device_last_seen", device_last_seen)
 
 
 def stream_alert_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep the per-level alert summary from streamed alert logs."""
-    return _aggregate(spark, source_dir, "alert_summary", ALERTS, alert_summary_sink)
+    return _table(spark, source_dir, ALERTS, "alert_summary", alert_summary)
 
 
 def stream_open_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep the per-device open-alert backlog from streamed alert logs."""
-    return _aggregate(spark, source_dir, "open_alerts", ALERTS, open_alerts_sink)
+    return _table(spark, source_dir, ALERTS, "open_alerts", open_alerts)

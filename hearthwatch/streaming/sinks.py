@@ -1,58 +1,37 @@
-"""Exactly-once sinks for micro-batches of mergeable partial aggregates."""
+"""Stored tables kept current by running aggregates of a stream."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from hearthwatch.sources import TableStore
 
+# Keeps running aggregates on the executors' disks instead of in their memory.
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-class PartialAggregateSink:
-    """Keeps a running aggregate as a log of per-batch partials.
 
-    Each micro-batch is reduced by ``partial`` and appended to the store under
-    its batch id, once: a batch replayed after a restart is skipped. ``merge``
-    folds partials into one per key (keeping the partial columns) and
-    ``finish`` turns merged partials into the result, so the current table is
-    ``finish(merge(all partials))``: late rows of any age simply add to their
-    own key and nothing is held in streaming state. :meth:`compact` replaces
-    the partials read so far by their merge.
-    """
+def start(writer, available_now: bool) -> StreamingQuery:
+    """Start a stream: over all that has arrived, or until it is stopped."""
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
 
-    def __init__(
-        self,
-        store: TableStore,
-        name: str,
-        partial: Callable[[DataFrame], DataFrame],
-        merge: Callable[[DataFrame], DataFrame],
-        finish: Callable[[DataFrame], DataFrame],
-    ):
-        self.store = store
-        self.name = name
-        self.partial = partial
-        self.merge = merge
-        self.finish = finish
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.refresh()
-        self.store.append(self.name, self.partial(batch), f"batch-{batch_id:012d}")
-
-    def current(self) -> DataFrame | None:
-        """The combined table over every committed batch, or None before the first batch."""
-        self.store.refresh()
-        log = self.store.read_appended(self.name)
-        return None if log is None else self.finish(self.merge(log))
-
-    def compact(self) -> None:
-        """Fold every committed partial into one per key, so reads stay cheap on long streams."""
-        self.store.compact(self.name, self.merge)
-
-    def compact_if_due(self, max_batches: int = 64) -> bool:
-        """Compact once more than ``max_batches`` batches arrived since the last snapshot."""
-        self.store.refresh()
-        if self.store.pending(self.name) > max_batches:
-            self.compact()
-            return True
-        return False
+def keep_current(
+    running: DataFrame,
+    store: TableStore,
+    name: str,
+    checkpoint: str,
+    finish: Callable[[DataFrame], DataFrame] = lambda table: table,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep the stored table ``name`` equal to ``finish`` of a running aggregate.
+
+    Spark's own state holds the aggregate, so a late row of any age updates its
+    own key, and a restart on the same checkpoint goes on where it stopped. The
+    stored table has one row per key. Each batch replaces it as a whole, and a
+    batch that runs twice after a failure replaces it by the same rows.
+    """
+    writer = running.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    return start(writer.foreachBatch(lambda table, _: store.write({name: finish(table)})), available_now)

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hearthwatch import functions as H
+from hearthwatch.plans.warehouse import fact_telemetry_hourly
 
 
 def one(spark, expr, value, type_="string"):
@@ -127,17 +128,22 @@ def test_round_measure_rounds_the_binary_value(spark):
     assert one(spark, lambda c: H.round_measure(c, 2), -0.125, "double") == -0.13
 
 
-def test_exact_mean_rounds_true_halves_away_from_zero(spark):
-    # 22.7, 23.7, 19.7 and 20.6 average exactly 21.675; a double sum can land either side.
-    values = [22.7, 23.7, 19.7, 20.6]
-    df = spark.createDataFrame([(v,) for v in values], "v double")
-    row = df.agg(
-        F.sum(H.micro_units(F.col("v"))).alias("s"), F.count(H.micro_units(F.col("v"))).alias("n"),
-        F.sum("v").alias("t"), F.count("v").alias("c"),
-    ).select(H.exact_mean_rounded(F.col("s"), F.col("n"), F.col("t"), F.col("c"), 2)).first()[0]
-    assert row == 21.68
-    neg = spark.createDataFrame([(-v,) for v in values], "v double").agg(
-        F.sum(H.micro_units(F.col("v"))).alias("s"), F.count(H.micro_units(F.col("v"))).alias("n"),
-        F.sum("v").alias("t"), F.count("v").alias("c"),
-    ).select(H.exact_mean_rounded(F.col("s"), F.col("n"), F.col("t"), F.col("c"), 2)).first()[0]
-    assert neg == -21.68
+def mean(spark, values):
+    """The hourly fact's mean of made-up temperatures."""
+    rows = [(f"R{i}", "D", "Temperature", float(v)) for i, v in enumerate(values)]
+    readings = spark.createDataFrame(rows, "reading_id string, device_id string, metric_type string, metric_value double")
+    readings = readings.withColumn("timestamp", F.lit("2026-07-01 10:00:00").cast("timestamp"))
+    devices = spark.createDataFrame([("D", "R")], "device_id string, room_id string")
+    return fact_telemetry_hourly(readings, devices, devices).first().avg_temperature_c
+
+
+def test_mean_temperature_is_exact_for_values_of_any_size(spark):
+    # 22.7, 23.7, 19.7 and 20.6 average exactly 21.675; a sum of doubles can land either side.
+    assert mean(spark, [22.7, 23.7, 19.7, 20.6]) == 21.68
+    assert mean(spark, [-22.7, -23.7, -19.7, -20.6]) == -21.68
+    assert mean(spark, [0.0149999996]) == 0.01
+    assert mean(spark, [18.525]) == 18.52
+    assert mean(spark, [9.99e8] * 10000) == 9.99e8
+    assert mean(spark, [1e15, 0.25, -1e15, 0.25]) == 0.13
+    assert mean(spark, [1e300, 1e300, 2.0]) > 6e299
+    assert mean(spark, [1.0, float("inf")]) == float("inf")

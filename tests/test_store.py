@@ -1,4 +1,4 @@
-"""The versioned table store: atomic publish, rollback on failure, exactly-once appends."""
+"""The table store: tables are published together or not at all."""
 
 from __future__ import annotations
 
@@ -20,24 +20,10 @@ def test_publish_replaces_and_failure_keeps_previous(spark, scratch_dir):
     assert (store.read("core.a").count(), store.read("core.b").count()) == (7, 1)
 
 
-def test_append_is_idempotent_per_batch(spark, scratch_dir):
+def test_a_dated_table_has_few_files_for_each_date(spark, scratch_dir):
     store = TableStore(spark, f"{scratch_dir}/store")
-    assert store.append("log", spark.range(2), "batch-1")
-    assert not store.append("log", spark.range(2), "batch-1")
-    assert store.append("log", spark.range(3), "batch-2")
-    assert store.read_appended("log").count() == 5
-    other = TableStore(spark, f"{scratch_dir}/store")
-    assert other.batches("log") == ["batch-1", "batch-2"]
-
-
-def test_compaction_counts_pending_batches(spark, scratch_dir):
-    store = TableStore(spark, f"{scratch_dir}/store")
-    for i in range(3):
-        store.append("log", spark.range(i + 1), f"batch-{i}")
-    assert store.pending("log") == 3
-    store.compact("log", lambda df: df.groupBy().count())
-    assert store.pending("log") == 0
-    assert store.read_appended("log").collect()[0][0] == 6
-    store.append("log", spark.range(2), "batch-3")
-    assert store.pending("log") == 1
-    assert store.read_appended("log").count() == 3
+    rows = spark.range(0, 3000, numPartitions=30).select("id", F.date_add(F.lit("2026-07-01"), (F.col("id") % 5).cast("int")).alias("day"))
+    store.write({"dated": rows}, {"dated": "day"})
+    placed = store.read("dated").select("day", F.input_file_name().alias("file"))
+    files = placed.groupBy("day").agg(F.countDistinct("file").alias("files"), F.count("*").alias("n"))
+    assert [(r.files, r.n) for r in files.collect()] == [(1, 600)] * 5

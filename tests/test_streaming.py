@@ -57,23 +57,21 @@ def test_hourly_fact_counts_late_rows_and_survives_restart(spark, sf_small, scra
     run = st.StreamRun(f"{scratch_dir}/run")
     stream_path = f"{landing}/*"
     for _ in range(2):
-        sink = st.hourly_fact_sink(run.store(spark), s.devices, s.rooms)
-        q = st.run_aggregate(st.read_stream(spark, stream_path, "telemetry_readings", max_files_per_trigger=1), sink, run)
-        q.awaitTermination()
+        stream = st.read_stream(spark, stream_path, "telemetry_readings", max_files_per_trigger=1)
+        st.hourly_fact(stream, s.devices, s.rooms, run).awaitTermination()
     assert len(folders) == 4
     expected = wh.fact_telemetry_hourly(s.readings, s.devices, s.rooms)
-    assert rows(sink.current()) == rows(expected)
+    assert rows(run.store(spark).read("hourly_fact")) == rows(expected)
 
 
 def test_running_alert_tables_match_batch(spark, sf_small, scratch_dir):
     s = Sources(spark, sf_small)
     landing = f"{scratch_dir}/landing"
     land_in_parts(spark, s, "device_alert_logs", landing, 3)
-    for make, batch in ((st.alert_summary_sink, al.alert_summary), (st.open_alerts_sink, al.open_alert_backlog)):
-        run = st.StreamRun(f"{scratch_dir}/run-{make.__name__}")
-        sink = make(run.store(spark))
-        st.run_aggregate(st.read_stream(spark, f"{landing}/*", "device_alert_logs", max_files_per_trigger=1), sink, run).awaitTermination()
-        assert rows(sink.current()) == rows(batch(s.alerts))
+    for keep, batch in ((st.alert_summary, al.alert_summary), (st.open_alerts, al.open_alert_backlog)):
+        run = st.StreamRun(f"{scratch_dir}/run-{keep.__name__}")
+        keep(st.read_stream(spark, f"{landing}/*", "device_alert_logs", max_files_per_trigger=1), run).awaitTermination()
+        assert rows(run.store(spark).read(keep.__name__)) == rows(batch(s.alerts))
 
 
 def test_dedupe_keeps_one_row_per_reading_id(spark, sf_small, scratch_dir):
@@ -95,28 +93,17 @@ def test_device_last_seen_stream(spark, sf_small, scratch_dir):
     landing = f"{scratch_dir}/landing"
     land_in_parts(spark, s, "telemetry_readings", landing, 2)
     run = st.StreamRun(f"{scratch_dir}/run")
-    sink = st.device_last_seen_sink(run.store(spark))
-    st.run_aggregate(st.read_stream(spark, f"{landing}/*", "telemetry_readings", max_files_per_trigger=1), sink, run).awaitTermination()
+    st.device_last_seen(st.read_stream(spark, f"{landing}/*", "telemetry_readings", max_files_per_trigger=1), run).awaitTermination()
     expected = s.readings.groupBy("device_id").agg(F.count(F.lit(1)).alias("readings"), F.max("timestamp").alias("last_seen"))
-    assert rows(sink.current()) == rows(expected)
+    assert rows(run.store(spark).read("device_last_seen")) == rows(expected)
 
 
-
-def test_compaction_keeps_the_running_table(spark, sf_small, scratch_dir):
-    s = Sources(spark, sf_small)
-    landing = f"{scratch_dir}/landing"
-    land_in_parts(spark, s, "device_alert_logs", f"{landing}/first", 2)
-    run = st.StreamRun(f"{scratch_dir}/run")
-    sink = st.open_alerts_sink(run.store(spark))
-    st.run_aggregate(st.read_stream(spark, f"{landing}/*/*", "device_alert_logs", max_files_per_trigger=1), sink, run).awaitTermination()
-    before = rows(sink.current())
-    sink.compact()
-    assert rows(sink.current()) == before
-    # More files arrive after the compaction; the restarted stream adds them beside the snapshot.
-    land_in_parts(spark, s, "device_alert_logs", f"{landing}/second", 2)
-    st.run_aggregate(st.read_stream(spark, f"{landing}/*/*", "device_alert_logs", max_files_per_trigger=1), sink, run).awaitTermination()
-    doubled = s.alerts.unionByName(s.alerts)
-    assert rows(sink.current()) == rows(al.open_alert_backlog(doubled))
+def test_streams_read_json_arrays_and_json_lines(spark, scratch_dir):
+    records = [f'{{"alert_id": "A{i}", "device_id": "D", "timestamp": "2026-07-01T00:00:0{i}Z"}}' for i in range(3)]
+    for name, text in (("lines", "\n".join(records)), ("array", "[" + "\n,".join(records) + "]")):
+        Path(f"{scratch_dir}/{name}").mkdir()
+        Path(f"{scratch_dir}/{name}/device_alert_logs.json").write_text(text)
+        assert [r.open_alerts for r in st.stream_open_alerts(spark, f"{scratch_dir}/{name}").collect()] == [3]
 
 
 def test_a_replaced_source_file_is_read_anew_and_an_unchanged_one_only_once(spark, sf_small, scratch_dir):
