@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthwatch.functions import day_bucket, hour_bucket
@@ -221,3 +221,39 @@ def firmware_patch_exposure(dim_devices: DataFrame, alerts: DataFrame) -> DataFr
         )
     )
     return out.withColumn("exposed_share", F.try_divide(F.col("exposed_devices"), F.col("devices")))
+
+
+def error_code_followups(alerts: DataFrame, window_hours: int = 24) -> DataFrame:
+    """Which error codes follow which on the same device within the window, how often, and how soon.
+
+    For every alert, each code that occurs on its device around that time is
+    looked up once, by a running minimum from the latest alert back to the
+    earliest, so alerts are never paired. An alert and its follow-up lie in the
+    same or in neighbouring stretches of the window's length, so a device is
+    split into such stretches, and a busy one is handled by many tasks.
+    """
+    window = window_hours * 3_600_000_000
+    rows = alerts.distinct().where(F.col("timestamp").isNotNull() & F.col("error_code").isNotNull())
+    total = rows.groupBy("error_code").agg(F.count(F.lit(1)).alias("alerts"))
+    at = F.unix_micros("timestamp")
+    moments = rows.groupBy("device_id", "error_code", at.alias("at")).agg(F.count(F.lit(1)).alias("n"))
+    moments = moments.where(F.col("device_id").isNotNull()).withColumn("stretch", F.floor(F.col("at") / F.lit(window)))
+    # A code can follow alerts of its own stretch and of the one before.
+    nexts = moments.select(
+        "device_id", F.explode(F.array(F.col("stretch"), F.col("stretch") - 1)).alias("stretch"),
+        F.col("error_code").alias("next_code"), "at",
+    )
+    codes = nexts.select("device_id", "stretch", "next_code").distinct()
+    asked = moments.join(codes, ["device_id", "stretch"])
+    both = asked.unionByName(nexts, allowMissingColumns=True)
+    # Of equal times the alerts come first, as a follow-up must be later.
+    after = Window.partitionBy("device_id", "stretch", "next_code").orderBy(F.desc("at"), F.col("error_code").isNull())
+    next_at = F.min(F.when(F.col("error_code").isNull(), F.col("at"))).over(after.rowsBetween(Window.unboundedPreceding, 0))
+    lag = F.col("next_at") - F.col("at")
+    found = both.withColumn("next_at", next_at).where(F.col("error_code").isNotNull() & (lag <= window))
+    pairs = found.groupBy("error_code", "next_code").agg(
+        F.sum("n").alias("followed"), (F.sum(lag * F.col("n")) / F.sum("n") / F.lit(60_000_000.0)).alias("mean_lag_minutes")
+    )
+    return pairs.join(total, "error_code").select(
+        "error_code", "next_code", "alerts", "followed", (F.col("followed") / F.col("alerts")).alias("share"), "mean_lag_minutes"
+    )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthwatch.functions import month_start
+from hearthwatch.functions import exact_part, month_start, rest_part
 
 # Payment statuses that leave an invoice open.
 OPEN_STATUSES = ("Overdue", "Failed")
@@ -96,3 +96,55 @@ def billing_energy_reconciliation(
         .groupBy("customer_id", "month")
         .agg(F.sum("billed").alias("billed"), F.sum("kwh").alias("kwh"))
     )
+
+
+# Daily energy measures of a property, as an invoice names their sums.
+ENERGY = {"kwh": "kwh", "cost": "energy_cost", "uncosted_kwh": "uncosted_kwh"}
+
+
+def invoice_energy_cost_check(invoices: DataFrame, properties: DataFrame, daily_energy: DataFrame) -> DataFrame:
+    """Per invoice, the amount due beside the energy and its cost in the customer's homes over the billing period.
+
+    ``daily_energy`` holds ``kwh``, ``cost`` and ``uncosted_kwh`` per property
+    and day. A customer's days are added up once in order of date, in exact
+    decimals; a period's sum is the running total at its end less that before
+    its start, so an invoice is never joined with its days. Sums are null where
+    the period has nothing to add, and infinite where a value is.
+    """
+    homes = properties.select("customer_id", "property_id").distinct()
+    days = (
+        daily_energy.join(homes, "property_id")
+        .groupBy("customer_id", F.col("event_date").alias("date"))
+        .agg(*[
+            F.struct(
+                F.sum(exact_part(F.col(c))).alias("exact"), F.count(c).alias("n"), F.count(rest_part(F.col(c))).alias("rest")
+            ).alias(c)
+            for c in ENERGY
+        ])
+        .withColumn("place", F.lit(1))
+    )
+    keys = ["invoice_id", "customer_id", "billing_period_start", "billing_period_end", "amount_due"]
+    bill = invoices.select(*keys).distinct()
+    # A mark before the first day's energy, and one after the last day's.
+    marks = bill.withColumn(
+        "mark",
+        F.explode(F.array(
+            F.struct(F.col("billing_period_start").alias("date"), F.lit(0).alias("place"), F.lit(-1).alias("sign")),
+            F.struct(F.col("billing_period_end").alias("date"), F.lit(2).alias("place"), F.lit(1).alias("sign")),
+        )),
+    ).select(*keys, "mark.*")
+    so_far = Window.partitionBy("customer_id").orderBy("date", "place").rowsBetween(Window.unboundedPreceding, 0)
+    running = [
+        F.coalesce(F.sum(F.col(c)[part]).over(so_far), F.lit(0)).alias(f"{c}_{part}")
+        for c in ENERGY for part in ("exact", "n", "rest")
+    ]
+    totals = marks.unionByName(days, allowMissingColumns=True).select(*keys, "sign", *running).where("sign is not null")
+    period = F.col("billing_period_start") <= F.col("billing_period_end")
+
+    def between(c: str) -> Column:
+        # Negated rather than multiplied, which would cost decimals their places.
+        totals = [F.col(f"{c}_{part}") for part in ("exact", "n", "rest")]
+        exact, n, rest = (F.sum(F.when(F.col("sign") < 0, -total).otherwise(total)) for total in totals)
+        return F.when(F.first(period) & (n > 0), F.when(rest > 0, F.lit(float("inf"))).otherwise(exact.cast("double")))
+
+    return totals.groupBy(*keys).agg(*[between(c).alias(name) for c, name in ENERGY.items()])

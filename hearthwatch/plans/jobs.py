@@ -14,7 +14,6 @@ from hearthwatch.plans import quality as qa
 from hearthwatch.plans import reports as rp
 from hearthwatch.plans import warehouse as wh
 from hearthwatch.plans.tables import Sources
-from hearthwatch.session import shared_dir
 from hearthwatch.sources import SOURCES
 
 
@@ -129,19 +128,8 @@ def hourly_trend_resampled(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.hourly_trend_resampled(hourly_trend(spark, source_dir))
 
 
-def _materialised(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Write an intermediate once to the shared checkpoint folder and read it back.
-
-    Used for per-hour trend tables that the gap filler reads several times
-    (spine, end markers and one pass per column), so the fact behind them is
-    computed once and the lineage is cut.
-    """
-    shared_dir(spark)
-    return df.checkpoint(eager=True)
-
-
 def hourly_trend_filled(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.hourly_trend_filled(_materialised(spark, hourly_trend(spark, source_dir)))
+    return rp.hourly_trend_filled(hourly_trend(spark, source_dir))
 
 
 def missing_trend_hours(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -150,12 +138,12 @@ def missing_trend_hours(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def device_hourly_trend_filled(spark: SparkSession, source_dir: str) -> DataFrame:
     device_trend = rp.device_hourly_trend(_fact(Sources(spark, source_dir)))
-    return rp.device_hourly_trend_filled(_materialised(spark, device_trend))
+    return rp.device_hourly_trend_filled(device_trend)
 
 
 def city_hourly_trend_filled(spark: SparkSession, source_dir: str) -> DataFrame:
     city_trend = rp.city_hourly_trend(_pairs(Sources(spark, source_dir)))
-    return rp.city_hourly_trend_filled(_materialised(spark, city_trend))
+    return rp.city_hourly_trend_filled(city_trend)
 
 
 def device_reporting_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -406,3 +394,24 @@ def analytics_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     from hearthwatch.plans import dashboards
 
     return dashboards.analytics_dashboard(hourly_trend_filled(spark, source_dir), alert_distribution(spark, source_dir))
+
+
+# Follow-up and reconciliation ---------------------------------------------------
+
+def error_code_followups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return al.error_code_followups(Sources(spark, source_dir).alerts)
+
+
+def invoice_energy_cost_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return bi.invoice_energy_cost_check(s.invoices, s.properties, energy_cost_estimate(spark, source_dir))
+
+
+def fact_load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return qa.fact_load_reconciliation(s.readings, s.devices, s.rooms, _fact(s))
+
+
+def hvac_zone_temperature_spread(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return rp.hvac_zone_temperature_spread(s.rooms, room_temperature_daily(spark, source_dir))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthwatch.functions import day_bucket
 from hearthwatch.plans.cleaning import CLEANING_RULES
+from hearthwatch.plans.warehouse import POWER, device_room_pairs
 
 # A UK-shaped postcode: one or two letters, a digit, an optional letter or
 # digit, one space, a digit and two letters.
@@ -191,3 +193,30 @@ def postcode_tariff_coverage(properties: DataFrame, tariffs: DataFrame) -> DataF
         .agg(F.count_distinct("property_id").alias("properties"))
         .orderBy(F.col("properties").desc(), F.col("postal_code").asc())
     )
+
+
+def fact_load_reconciliation(readings: DataFrame, devices: DataFrame, rooms: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per UTC day, readings and power received beside what the hourly fact holds.
+
+    ``lost`` readings come from devices without a known room, ``multiplied``
+    ones from devices that several register rows place. Readings are counted
+    per device and day before they meet the registers.
+    """
+    matches = device_room_pairs(devices, rooms).groupBy("device_id").agg(F.sum("pairs").alias("matches"))
+    power = F.when(F.col("metric_type") == POWER, F.col("metric_value"))
+    per_device = readings.groupBy("device_id", day_bucket(F.col("timestamp")).alias("event_date")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(power).alias("kwh")
+    )
+    received = per_device.join(matches, "device_id", "left").groupBy("event_date").agg(
+        F.sum("n").alias("received"),
+        F.sum(F.when(F.col("matches").isNull(), F.col("n")).otherwise(0)).alias("lost"),
+        F.sum(F.when(F.col("matches") > 1, F.col("n")).otherwise(0)).alias("multiplied"),
+        F.sum("kwh").alias("received_kwh"),
+    )
+    loaded = fact.groupBy(day_bucket(F.col("event_hour")).alias("event_date")).agg(
+        F.sum("total_readings_sent").alias("in_fact"), F.sum("total_power_kwh").alias("fact_kwh")
+    )
+    counts = ("received", "lost", "multiplied", "in_fact")
+    return received.unionByName(loaded, allowMissingColumns=True).groupBy("event_date").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts], F.sum("received_kwh").alias("received_kwh"), F.sum("fact_kwh").alias("fact_kwh")
+    )

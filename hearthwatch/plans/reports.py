@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthwatch.functions import day_bucket, hour_of_day, month_start
+from hearthwatch.functions import day_bucket, hour_of_day, month_start, round_measure
 from hearthwatch.operators import fill_hourly, latest_at_or_before, resample_hourly, sessionize
 from hearthwatch.plans.warehouse import (
     TEMPERATURE,
@@ -455,3 +455,19 @@ def tariff_peak_energy_share(pairs: DataFrame, tariffs: DataFrame) -> DataFrame:
     )
     priced_kwh = F.col("kwh") - F.col("unpriced_kwh")
     return out.withColumn("peak_share", F.when(priced_kwh > 0, F.col("peak_kwh") / priced_kwh))
+
+
+def hvac_zone_temperature_spread(rooms: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per HVAC zone of a property and UTC day, how far its warmest and coldest rooms are apart.
+
+    ``daily`` holds each room's mean temperature of the day. Rooms without a
+    finite one, or without a zone, don't count.
+    """
+    zones = rooms.where("hvac_zone_id <> ''").select("property_id", "hvac_zone_id", "room_id").distinct()
+    means = daily.where(F.abs("mean_c") < float("inf")).select("room_id", "event_date", "mean_c")
+    return zones.join(means, "room_id").groupBy("property_id", "hvac_zone_id", "event_date").agg(
+        F.count(F.lit(1)).alias("rooms"),
+        F.min("mean_c").alias("coldest_c"),
+        F.max("mean_c").alias("warmest_c"),
+        round_measure(F.max("mean_c") - F.min("mean_c"), 6).alias("spread_c"),
+    )

@@ -15,9 +15,9 @@ fact_hourly AS (
   FROM (
     SELECT device_id, room_id, date_trunc('hour', "timestamp") AS event_hour,
       COUNT(reading_id) AS total_readings_sent,
-      -- mean from an exact sum of millionths
-      round(CAST(SUM(CASE WHEN metric_type = 'Temperature' THEN CAST(round(metric_value * 1000000) AS HUGEINT) END) AS DOUBLE)
-        / CAST(COUNT(CASE WHEN metric_type = 'Temperature' THEN metric_value END) * 1000000 AS DOUBLE) * 100) / 100 AS avg_temperature_c,
+      -- mean from an exact sum of decimals
+      round(CAST(SUM(CASE WHEN metric_type = 'Temperature' THEN CAST(metric_value AS DECIMAL(28,12)) END) AS DOUBLE)
+        / COUNT(CASE WHEN metric_type = 'Temperature' THEN metric_value END) * 100) / 100 AS avg_temperature_c,
       round(SUM(CASE WHEN metric_type = 'Power_Usage' THEN metric_value END) * 10000) / 10000 AS total_power_kwh,
       MAX(CASE WHEN metric_type = 'Motion_Detected' THEN metric_value END) AS motion_triggered_count
     FROM located_rows
