@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthwatch.plans import jobs, warehouse_jobs
+from hearthwatch.plans import erasure, jobs, warehouse_jobs
 from hearthwatch.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -27,7 +27,7 @@ def _public_jobs(module) -> dict[str, Job]:
 def all_jobs() -> dict[str, Job]:
     """Reports, warehouse write jobs and streaming jobs, each ``(spark, source_dir) -> DataFrame``."""
     found: dict[str, Job] = {}
-    for module in (jobs, warehouse_jobs, streams):
+    for module in (jobs, warehouse_jobs, erasure, streams):
         found.update(_public_jobs(module))
     return dict(sorted(found.items()))
 

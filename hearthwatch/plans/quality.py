@@ -220,3 +220,20 @@ def fact_load_reconciliation(readings: DataFrame, devices: DataFrame, rooms: Dat
     return received.unionByName(loaded, allowMissingColumns=True).groupBy("event_date").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts], F.sum("received_kwh").alias("received_kwh"), F.sum("fact_kwh").alias("fact_kwh")
     )
+
+
+def column_profile(table: DataFrame, name: str) -> DataFrame:
+    """Per column of an all-text table: rows, values, distinct values, and the least and greatest by code point.
+
+    Equal values are counted together first, so a frequent value is a few rows.
+    """
+    values = table.unpivot([], table.columns, "column_name", "value")
+    counted = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    found = counted.groupBy("column_name").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("filled"),
+        F.count("value").alias("distinct_values"),
+        F.min("value").alias("least_value"),
+        F.max("value").alias("greatest_value"),
+    )
+    return found.select(F.lit(name).alias("table_name"), "*")

@@ -10,17 +10,21 @@ one store per source folder.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthwatch.functions import day_bucket, hour_bucket
+from hearthwatch.plans import alerts as al
 from hearthwatch.plans import quality as qa
+from hearthwatch.plans import reports as rp
 from hearthwatch.plans import warehouse as wh
 from hearthwatch.plans.cleaning import clean
 from hearthwatch.plans.tables import Sources
 from hearthwatch.session import lasting_dir, use_utc
 from hearthwatch.sources import SOURCES, TableStore, read_source, stage
+from hearthwatch.sources.raw import FORMATS, listed_files
 
 STAR_TABLES = ("dim_locations", "dim_devices", "fact_telemetry_hourly")
 
@@ -89,6 +93,23 @@ class Warehouse:
         present = [(n, f"staging.{n}") for n in SOURCES if self.store.has(f"staging.{n}")]
         return _counts(self.store, present)
 
+    def refresh(self, source_dir: str) -> DataFrame:
+        """Raw sources to staging, core and star schema, each layer built from what the last one stored."""
+        # Listed first, so that a file replaced meanwhile is seen to differ later.
+        files = self.spark.createDataFrame(source_files(self.spark, source_dir).collect(), FILES)
+        self.stage(source_dir)
+        self.build_core()
+        counts = self.build_star()
+        self.store.write({"sources": files})
+        return counts
+
+    def matches(self, source_dir: str) -> bool:
+        """Whether the warehouse was refreshed from exactly the files that the sources have now."""
+        if not self.store.has("sources"):
+            return False
+        now, then = source_files(self.spark, source_dir), self.store.read("sources")
+        return now.exceptAll(then).isEmpty() and then.exceptAll(now).isEmpty()
+
     def build_core(self) -> DataFrame:
         """Clean every staging table into a typed core table, all published together."""
         tables = {f"core.{n}": clean(self.table(f"staging.{n}"), n) for n in SOURCES}
@@ -104,6 +125,14 @@ class Warehouse:
         return wh.single_row_counts({labels[t]: self.table(stored) for t, stored in counts})
 
 
+FILES = "path string, modificationTime timestamp, length long"
+
+
+def source_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Path, time and length of every file of the sources in a folder."""
+    return listed_files(spark, f"{source_dir.rstrip('/')}/{{{','.join(SOURCES)}}}.{{{','.join(FORMATS)}}}")
+
+
 def star_schema(core: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The analytics tables computed from cleaned tables."""
     return {
@@ -136,10 +165,65 @@ def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw sources to staging, core and star schema, each stage reading what the last wrote."""
-    w = Warehouse(spark, default_store(spark, source_dir))
-    w.stage(source_dir)
-    w.build_core()
-    return w.build_star()
+    return Warehouse(spark, default_store(spark, source_dir)).refresh(source_dir)
+
+
+def land_source_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage headed CSV and JSON files by column name; one row per staged column that says what it holds.
+
+    Columns: ``table_name``, ``column_name``, ``row_count``, ``filled`` (values
+    that are not null), ``distinct_values``, and ``least_value`` and
+    ``greatest_value`` by code point.
+    """
+    warehouse = Warehouse(spark, default_store(spark, source_dir))
+    warehouse.stage(source_dir)
+    staged = [name for name in SOURCES if warehouse.store.has(f"staging.{name}")]
+    profiles = [qa.column_profile(warehouse.table(f"staging.{name}"), name) for name in staged]
+    return reduce(DataFrame.unionByName, profiles)
+
+
+# The reports that are published, and the column that tells their rows apart.
+REPORTS = {
+    "asset_inventory": None, "top_postcodes": "postal_code", "alert_summary": "security_level",
+    "alert_distribution": "security_level", "hourly_trend_filled": "event_hour",
+}
+
+
+def warehouse_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The dashboards' reports, computed from stored core and analytics tables alone."""
+    customers, properties, rooms, devices, readings, alerts = (
+        warehouse.table(f"core.{name}")
+        for name in ("customers", "home_properties", "rooms", "devices", "telemetry_readings", "device_alert_logs")
+    )
+    trend = rp.hourly_trend(warehouse.table("analytics.fact_telemetry_hourly"))
+    return {
+        "asset_inventory": rp.asset_inventory(customers, properties, devices, readings),
+        "top_postcodes": rp.top_postcodes(properties, rooms, devices),
+        "alert_summary": al.alert_summary(alerts),
+        "alert_distribution": al.alert_distribution(alerts),
+        "hourly_trend_filled": rp.hourly_trend_filled(trend),
+    }
+
+
+def publish_warehouse_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the dashboards' reports, computed from the stored warehouse; refresh that only if the sources have changed.
+
+    Returns all reports in one long table: ``report``, ``item`` (the row's key
+    as text), ``measure`` (the column) and ``value``.
+    """
+    warehouse = Warehouse(spark, default_store(spark, source_dir))
+    if not warehouse.matches(source_dir):
+        warehouse.refresh(source_dir)
+    warehouse.store.write({f"reports.{name}": report for name, report in warehouse_reports(warehouse).items()})
+
+    def long(name: str, key: str | None) -> DataFrame:
+        report = warehouse.store.read(f"reports.{name}")
+        measures = [c for c in report.columns if c != key]
+        item = (F.col(key) if key else F.lit(None)).cast("string").alias("item")
+        values = report.select(item, *[F.col(c).cast("double").alias(c) for c in measures])
+        return values.unpivot("item", measures, "measure", "value").select(F.lit(name).alias("report"), "*")
+
+    return reduce(DataFrame.unionByName, [long(name, key) for name, key in REPORTS.items()])
 
 
 def quarantine_bad_readings(spark: SparkSession, source_dir: str) -> DataFrame:

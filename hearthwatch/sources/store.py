@@ -29,15 +29,21 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _current(self) -> DataFrame:
-        """``name`` and ``path`` of every table as last published."""
+    def _published(self) -> DataFrame:
         try:
-            published = self.spark.read.schema(PUBLISHED).parquet(f"{self.root}/published")
+            return self.spark.read.schema(PUBLISHED).parquet(f"{self.root}/published")
         except AnalysisException as err:
             if err.getCondition() != "PATH_NOT_FOUND":
                 raise
-            published = self.spark.createDataFrame([], PUBLISHED)
-        return published.groupBy("name").agg(F.max_by("path", "published_at").alias("path"))
+            return self.spark.createDataFrame([], PUBLISHED)
+
+    def _current(self) -> DataFrame:
+        """``name`` and ``path`` of every table as last published."""
+        return self._published().groupBy("name").agg(F.max_by("path", "published_at").alias("path"))
+
+    def superseded(self) -> DataFrame:
+        """``path`` of every folder whose table has been replaced since, for the store's owner to delete."""
+        return self._published().select("path").join(self._current(), "path", "left_anti")
 
     def names(self) -> list[str]:
         return sorted(r.name for r in self._current().select("name").collect())
