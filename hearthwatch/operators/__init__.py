@@ -2,6 +2,7 @@
 
 from hearthwatch.operators.asof import latest_at_or_before
 from hearthwatch.operators.sessions import sessionize
+from hearthwatch.operators.skew import join_split
 from hearthwatch.operators.timeseries import fill_hourly, hour_spine, interpolate_linear, resample_hourly
 
-__all__ = ["fill_hourly", "hour_spine", "interpolate_linear", "latest_at_or_before", "resample_hourly", "sessionize"]
+__all__ = ["fill_hourly", "hour_spine", "interpolate_linear", "join_split", "latest_at_or_before", "resample_hourly", "sessionize"]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatch.functions import hour_bucket
+from hearthwatch.operators import join_split
 from hearthwatch.plans.alerts import resolution_minutes
 from hearthwatch.plans.warehouse import TEMPERATURE
 
@@ -53,7 +54,7 @@ def approx_temperature_quantiles_by_city(
     ).select("device_id", "metric_value")
     q = F.percentile_approx("metric_value", [0.5, 0.9], QUANTILE_ACCURACY)
     return (
-        temps.join(device_city, "device_id")
+        join_split(temps, device_city, "device_id")
         .groupBy("city")
         .agg(F.count(F.lit(1)).alias("readings"), q.alias("_q"))
         .select("city", "readings", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatch.functions import day_bucket
+from hearthwatch.operators import join_split
 from hearthwatch.plans.cleaning import CLEANING_RULES
 from hearthwatch.plans.warehouse import POWER, device_room_pairs
 
@@ -74,33 +75,17 @@ def orphan_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_keys(df: DataFrame, name: str) -> DataFrame:
-    """One row: rows, distinct keys, repeated keys and exact extra copies of a raw table."""
-    key = df.columns[0]
-    per_key = df.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-    keys = per_key.agg(
-        F.sum("_n").cast("long").alias("rows"),
+    """One row: rows, distinct keys, repeated keys and exact extra copies of a raw table.
+
+    Equal rows are counted together first, then by their key, so the table is read once.
+    """
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = copies.groupBy(F.col(df.columns[0]).alias("_k")).agg(F.sum("_n").alias("_n"), F.sum(F.col("_n") - 1).alias("_extra"))
+    return per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
         F.count("_k").alias("distinct_keys"),
         F.count_if(F.col("_k").isNotNull() & (F.col("_n") > 1)).alias("repeated_keys"),
-    )
-    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).agg(
-        F.sum(F.col("_n") - 1).cast("long").alias("extra_copies")
-    )
-    stacked = keys.select(
-        F.lit("k").alias("_part"), "rows", "distinct_keys", "repeated_keys", F.lit(None).cast("long").alias("extra_copies")
-    ).unionByName(
-        whole.select(
-            F.lit("w").alias("_part"),
-            F.lit(None).cast("long").alias("rows"),
-            F.lit(None).cast("long").alias("distinct_keys"),
-            F.lit(None).cast("long").alias("repeated_keys"),
-            "extra_copies",
-        )
-    )
-    return stacked.agg(
-        F.coalesce(F.max("rows"), F.lit(0)).alias("rows"),
-        F.coalesce(F.max("distinct_keys"), F.lit(0)).alias("distinct_keys"),
-        F.coalesce(F.max("repeated_keys"), F.lit(0)).alias("repeated_keys"),
-        F.coalesce(F.max("extra_copies"), F.lit(0)).alias("extra_copies"),
+        F.coalesce(F.sum("_extra"), F.lit(0)).alias("extra_copies"),
     ).select(F.lit(name).alias("table_name"), "rows", "distinct_keys", "repeated_keys", "extra_copies")
 
 
@@ -160,7 +145,7 @@ def label_readings(readings: DataFrame, devices: DataFrame) -> DataFrame:
         .when(F.col("_known").isNull(), F.lit("unknown_device"))
         .otherwise(F.lit("ok"))
     )
-    return readings.join(known, "device_id", "left").select(
+    return join_split(readings, known, "device_id", "left").select(
         "reading_id", "device_id", "timestamp", "metric_value", reason.alias("reason")
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthwatch.functions import day_bucket, hour_of_day, month_start, round_measure
-from hearthwatch.operators import fill_hourly, latest_at_or_before, resample_hourly, sessionize
+from hearthwatch.operators import fill_hourly, join_split, latest_at_or_before, resample_hourly, sessionize
 from hearthwatch.plans.warehouse import (
     TEMPERATURE,
     device_room_pairs,
@@ -361,7 +361,7 @@ def temperature_zscore_outliers(readings: DataFrame, threshold: float = 3.0) ->
     )
     z = (F.col("metric_value") - F.col("_mean")) / F.col("_sd")
     return (
-        temps.join(stats.where(F.col("_sd") > 0), "device_id")
+        join_split(temps, stats.where(F.col("_sd") > 0), "device_id")
         .where(F.abs(F.col("metric_value") - F.col("_mean")) > F.lit(threshold) * F.col("_sd"))
         .select("reading_id", "device_id", "timestamp", "metric_value", z.alias("z"))
     )

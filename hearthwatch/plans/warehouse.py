@@ -24,6 +24,7 @@ from hearthwatch.functions import (
     round_measure,
     total_of_parts,
 )
+from hearthwatch.operators import join_split
 
 # Metric names pivoted into the fact, matched exactly (case-sensitive).
 TEMPERATURE = "Temperature"
@@ -75,8 +76,11 @@ def device_room_pairs(devices: DataFrame, rooms: DataFrame) -> DataFrame:
 
 
 def located_readings(readings: DataFrame, devices: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Each reading with its device's room and that room's property, one row per match."""
-    return readings.join(device_locations(devices, rooms), "device_id", "inner").select(
+    """Each reading with its device's room and that room's property, one row per match.
+
+    A device that sends a large share of all readings is handled by many tasks.
+    """
+    return join_split(readings, device_locations(devices, rooms), "device_id").select(
         "reading_id", "device_id", "room_id", "property_id", "timestamp", "metric_type",
         "metric_value",
     )

@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from hearthwatch.operators import fill_hourly, interpolate_linear, latest_at_or_before, resample_hourly, sessionize
+from hearthwatch.operators import fill_hourly, interpolate_linear, join_split, latest_at_or_before, resample_hourly, sessionize
 
 
 def hours(n):
@@ -137,3 +137,13 @@ def test_device_reporting_gaps_against_brute_force(spark):
         "d2": (0, 0, None, None),
         "d3": (1, 0, None, base + dt.timedelta(minutes=5)),
     }
+
+
+def test_a_busy_device_is_split_over_tasks_without_changing_the_join(spark):
+    readings = spark.range(1000).selectExpr("CASE WHEN id % 10 < 7 THEN 'hub' WHEN id % 10 = 7 THEN null ELSE 'd' || id % 50 END AS device", "id")
+    places = spark.createDataFrame([("hub", 1), ("hub", 2), ("d8", 3), (None, 4)], "device string, room int")
+    for how in ("inner", "left"):
+        split = join_split(readings, places, "device", how)
+        assert sorted(split.collect(), key=str) == sorted(readings.join(places, "device", how).collect(), key=str)
+    plan = split._jdf.queryExecution().optimizedPlan().toString()
+    assert "key_piece" in plan and "hub" in plan
