@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthwatch.llm.common import saved
+from hearthwatch.llm.common import saved, stored
 
 DEPTH = 100
 SAMPLE = 36
@@ -141,7 +141,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     runs = texts.mapInArrow(_runs, "sample long, content long, doc_id long, run long")
     itself = int(REPEATS_ITSELF)
     shared = runs.where(F.col("content") != itself).groupBy("sample").count().where("count > 1")
-    runs = saved(
+    runs = stored(
         runs.join(shared, "sample", "left").where(F.col("count").isNotNull() | (F.col("content") == itself)).drop("count")
     )
     place = F.struct("doc_id", "run")

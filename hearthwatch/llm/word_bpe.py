@@ -6,6 +6,7 @@ import heapq
 import json
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -125,6 +126,13 @@ class TextEncoder:
         return b"".join(map(self.stretches.__getitem__, (text.lower() if text.isascii() else text).replace("\n", " ").split(" ")))
 
 
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_json: str) -> TextEncoder:
+    """The encoder with what it remembers, which a worker keeps from task to task."""
+    return TextEncoder(WordVocabulary(tokenizer_json))
+
+
+@lru_cache(maxsize=1)
 def tokens_by_id(tokenizer_json: str) -> dict[int, str]:
     """Every token of a tokenizer file, special ones included."""
     file = json.loads(tokenizer_json)
@@ -141,7 +149,7 @@ def encode_words(df: DataFrame, text: str, tokenizer_json: str) -> DataFrame:
 
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = TextEncoder(WordVocabulary(shared.value))
+        known = text_encoder(shared.value)
         for batch in batches:
             yield pa.array([known.encode(t.as_py() or "") for t in batch], pa.binary())
 

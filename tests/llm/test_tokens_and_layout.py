@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import zlib
 from collections import defaultdict
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 from hearthwatch.llm.bpe import SPLIT_PATTERN, decode_ids, encode_texts
 from hearthwatch.llm.chat import ChatTemplate, chat_digests, format_chats, read_turns
-from hearthwatch.llm.packing import pack, plan_sequences
+from hearthwatch.llm.packing import pack, plan_sequences, token_pieces
 from hearthwatch.llm.word_bpe import WordVocabulary, decode_words, encode_words, word_token_digests
 from hearthwatch.llm.sharding import shard_rows, sharded_documents
 
@@ -118,3 +119,16 @@ def test_chats_read_back_exactly_and_train_on_assistant_texts_only(spark):
         trained = "".join(text for role, text in given if role == "assistant")
         assert digests[conv].loss_sha256 == hashlib.sha256(trained.encode()).hexdigest()
     assert [chats[c].bad_turn for c in (1, 2, 3)] == [None, 0, 1]
+
+
+def test_pieces_are_cut_from_the_ids_of_the_tokenizers_library(spark):
+    tokenizer_json = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    known = Tokenizer.from_str(tokenizer_json)
+    texts = [*ODD_TEXTS, "one two, three! " * 100]
+    found = defaultdict(list)
+    for r in token_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), tokenizer_json, 64, 1).collect():
+        found[r.doc_id].append((r.piece, r.start, r.length, r.ids_crc32))
+    for doc_id, text in enumerate(texts):
+        ids = known.encode(text or "", add_special_tokens=False).ids + [1]
+        parts = [np.array(ids[at : at + 64], "<u4") for at in range(0, len(ids), 64)]
+        assert sorted(found[doc_id]) == [(k, 64 * k, len(p), zlib.crc32(p.tobytes())) for k, p in enumerate(parts)]
