@@ -23,6 +23,9 @@ SHORT = 100
 # A worker remembers the ids of this many texts, and of none longer than this, then starts afresh.
 REMEMBERED, REMEMBERED_CHARS = 1 << 18, 64
 
+# Texts whose results are held at a time.
+SLICE = 500
+
 
 class WordVocabulary:
     """Tokens and merges of a tokenizer file whose last part of a word carries an end mark."""
@@ -32,7 +35,8 @@ class WordVocabulary:
         self.end, self.ids = file["model"]["end_of_word_suffix"], file["model"]["vocab"]
         self.ranks = {(a, b): rank for rank, (a, b) in enumerate(file["model"]["merges"])}
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
-        self.rules = Tokenizer.from_str(tokenizer_json)
+        # The library only cuts texts into words, which takes none of its tokens.
+        self.rules = Tokenizer.from_str(json.dumps(file | {"added_tokens": [], "model": file["model"] | {"vocab": {}, "merges": []}}))
         self.pattern = regex.compile(file["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
 
     def words_of(self, text: str) -> list[str]:
@@ -139,6 +143,10 @@ def tokens_by_id(tokenizer_json: str) -> dict[int, str]:
     return {i: t for t, i in file["model"]["vocab"].items()} | {t["id"]: t["content"] for t in file["added_tokens"]}
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return (batch.slice(at, SLICE) for batch in batches for at in range(0, len(batch), SLICE))
+
+
 def encode_words(df: DataFrame, text: str, tokenizer_json: str) -> DataFrame:
     """Add ``ids`` (binary: consecutive little-endian unsigned 32-bit token ids) of every whole ``text``.
 
@@ -150,8 +158,8 @@ def encode_words(df: DataFrame, text: str, tokenizer_json: str) -> DataFrame:
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = text_encoder(shared.value)
-        for batch in batches:
-            yield pa.array([known.encode(t.as_py() or "") for t in batch], pa.binary())
+        for part in _slices(batches):
+            yield pa.array([known.encode(t.as_py() or "") for t in part], pa.binary())
 
     return df.withColumn("ids", ids(text))
 
@@ -163,8 +171,8 @@ def decode_words(df: DataFrame, tokenizer_json: str) -> DataFrame:
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = tokens_by_id(shared.value)
-        for batch in batches:
-            yield pa.array([" ".join(map(tokens.__getitem__, array("I", i.as_py() or b""))) for i in batch], pa.string())
+        for part in _slices(batches):
+            yield pa.array([" ".join(map(tokens.__getitem__, array("I", i.as_py() or b""))) for i in part], pa.string())
 
     return df.withColumn("decoded", decoded("ids"))
 
