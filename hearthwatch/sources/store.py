@@ -79,4 +79,6 @@ class TableStore:
         with ThreadPoolExecutor(max_workers=min(len(tables), WRITE_PARALLELISM) or 1) as pool:
             written = list(pool.map(write_one, tables))
         rows = [(name, path, time.time_ns()) for name, path in written]
-        self.spark.createDataFrame(rows, PUBLISHED).coalesce(1).write.mode("append").parquet(f"{self.root}/published")
+        # A folder for each publish, so that jobs that end at the same time don't disturb each other.
+        record = f"{self.root}/published/run={uuid.uuid4().hex}"
+        self.spark.createDataFrame(rows, PUBLISHED).coalesce(1).write.parquet(record)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,3 +29,11 @@ def test_a_dated_table_has_few_files_for_each_date(spark, scratch_dir):
     placed = store.read("dated").select("day", F.input_file_name().alias("file"))
     files = placed.groupBy("day").agg(F.countDistinct("file").alias("files"), F.count("*").alias("n"))
     assert [(r.files, r.n) for r in files.collect()] == [(1, 600)] * 5
+
+
+def test_jobs_may_publish_at_the_same_time(spark, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/store")
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda n: store.write({f"t{n}": spark.range(n)}), range(16)))
+    assert [store.read(f"t{n}").count() for n in range(16)] == list(range(16))
+    assert store.names() == sorted(f"t{n}" for n in range(16)) and store.superseded().isEmpty()
