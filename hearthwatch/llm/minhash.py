@@ -208,7 +208,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     Returns per row of ``docs`` (``doc_id``, ``text``): ``doc_id``,
     ``n_shingles``, ``component_id`` (the group's smallest doc_id) and ``kept``
     (whether it is that one). A null text, or one without words, has no
-    shingles and is alone. Repeated rows fall into one group.
+    shingles and is alone. Repeated rows fall into one group. A row without a
+    ``doc_id`` belongs to the group of a document with an equal set; if there is
+    none, it has no component and is kept.
     """
     signed = saved(signatures(docs, width, percent))
     first = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("class_id"))
@@ -237,5 +239,5 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     component = F.coalesce("component_id", "doc_id")
     return signed.join(named, "set_key", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
     )

@@ -151,8 +151,9 @@ def _tighter_pair(lengths: list[int], left: dict[int, int], bin_: Counter, gap:
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows of ``doc_id``, ``piece``, ``length`` (1 to ``capacity``).
 
-    Offsets are gapless from 0 within a sequence. Other columns are kept. An
-    empty table stays empty. The driver sees the histogram of lengths only.
+    Offsets are gapless from 0 within a sequence. Other columns are kept, but
+    for earlier ones of those two names. An empty table stays empty. The driver
+    sees the histogram of lengths only.
     """
     pieces = saved(pieces)
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
@@ -183,9 +184,12 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
                 "sequence_id", pa.array(sequence + inside // copies)
             ).append_column("offset", pa.array(offset + inside % copies * length))
 
-    rows = numbered(pieces, "doc_id", ["length"], [c for c in pieces.columns if c != "doc_id"], LENGTH_BUCKETS)
-    schema = T.StructType([*pieces.schema.fields, *(T.StructField(c, T.LongType()) for c in ("sequence_id", "offset"))])
-    return rows.select(*pieces.columns, "row_number", "row_total").mapInArrow(placed, schema)
+    added = ("sequence_id", "offset")
+    kept = [c for c in pieces.columns if c not in added]
+    rows = pieces.select("doc_id", F.col("length").cast("long").alias("length"), F.struct(*kept).alias("piece"))
+    rows = numbered(rows, "doc_id", ["length"], ["piece"], LENGTH_BUCKETS).select("piece", "length", "row_number", "row_total")
+    schema = T.StructType([*rows.schema.fields[:2], *(T.StructField(c, T.LongType()) for c in added)])
+    return rows.mapInArrow(placed, schema).select("piece.*", *added)
 
 
 def packed_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:

@@ -156,7 +156,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     several = firsts.groupBy("sample").count().where("count > 1").select("sample")
     open_runs = firsts.join(several, "sample", "left_semi").select("first.doc_id", "first.run")
     asked = open_runs.groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
-    # A left join, as in without_repeats: both then read one shuffle of the texts.
+    # A left join, as in _cut: both then read one shuffle of the texts.
     joined = texts.join(asked.withColumnRenamed("doc_id", "asked_of"), F.col("doc_id") == F.col("asked_of"), "left")
     needed = F.when(F.col("runs").isNotNull(), F.col("text"))
     strings = joined.select("doc_id", needed.alias("text"), "runs").mapInArrow(_strings, "name long, doc_id long, start long")
@@ -171,26 +171,32 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     )
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """Add ``removed`` (array of start and end, in bytes, of the maximal removed spans) and ``kept`` (binary).
+def _names_each_text(docs: DataFrame) -> bool:
+    """Whether every row has a ``doc_id``, and the same one only with the same text."""
+    digest = F.xxhash64("text")
+    seen = docs.groupBy("doc_id").agg(F.min(digest).alias("low"), F.max(digest).alias("high"))
+    return seen.where("doc_id is null or low <> high").isEmpty()
 
-    A byte is removed when a 100-byte string of the same document covers it
-    that also starts earlier in the corpus: in a document with a smaller
-    doc_id, or further up in the same one. Strings are judged on the texts as
-    given. A null text counts as empty, and texts under 100 bytes stay whole.
-    Rows that repeat a doc_id and its text count as one document. Each row
-    without a doc_id is a document of its own, after all others. All columns
-    of ``docs`` are returned.
-    """
-    unnamed = docs.where("doc_id is null")
-    if not unnamed.isEmpty():
-        last = docs.agg(F.max(F.col("doc_id").cast("long"))).first()[0] or 0
-        number = F.monotonically_increasing_id() + F.lit(last + 1)
-        named = docs.where("doc_id is not null").withColumn("given_id", F.col("doc_id"))
-        unnamed = saved(unnamed.orderBy(F.xxhash64("text")).withColumn("given_id", F.col("doc_id")).withColumn("doc_id", number))
-        cut_rows = without_repeats(named.unionByName(unnamed))
-        return cut_rows.withColumn("doc_id", F.col("given_id")).select(*docs.columns, "removed", "kept")
-    spans = repeated_runs(docs).groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
+
+def _renumbered(rows: DataFrame) -> DataFrame:
+    """``rows`` with a new ``doc_id`` for every document, in the old order; rows that had none come last."""
+    rows = rows.withColumn("digest", F.xxhash64("text")).orderBy(F.asc_nulls_last("doc_id"), "digest")
+    rows = saved(rows.withColumn("number", F.monotonically_increasing_id()))
+    first = rows.where("doc_id is not null").groupBy("doc_id", "digest").agg(F.min("number").alias("first"))
+    own = F.coalesce("first", "number").alias("doc_id")
+    return rows.join(first, ["doc_id", "digest"], "left").select(own, "text", "other")
+
+
+def _cut(docs: DataFrame) -> DataFrame:
+    """``text``, ``removed`` and ``kept`` as in :func:`without_repeats`, and all other columns in the struct ``other``."""
+    other = F.struct(*[c for c in docs.columns if c != "text"]).alias("other")
+    if not _names_each_text(docs):
+        rows = _renumbered(docs.select("doc_id", "text", other))
+    elif len(docs.columns) > 2:
+        rows = docs.select("doc_id", "text", other)
+    else:  # The ids alone are added last, so that both joins with the texts read one shuffle.
+        rows = docs
+    spans = repeated_runs(rows).groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
 
     @F.arrow_udf("struct<removed: array<array<long>>, kept: binary>")
     def cut(text: pa.Array, runs: pa.Array) -> pa.Array:
@@ -210,8 +216,27 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             out.append({"removed": removed, "kept": b"".join([*kept, octets[at:]])})
         return pa.array(out, pa.struct([("removed", pa.list_(pa.list_(pa.int64()))), ("kept", pa.binary())]))
 
-    joined = docs.join(spans.withColumnRenamed("doc_id", "repeated_in"), F.col("doc_id") == F.col("repeated_in"), "left")
-    return joined.withColumn("cut", cut("text", "runs")).select(*docs.columns, "cut.removed", "cut.kept")
+    joined = rows.join(spans.withColumnRenamed("doc_id", "repeated_in"), F.col("doc_id") == F.col("repeated_in"), "left")
+    carried = other if rows is docs else "other"
+    return joined.withColumn("cut", cut("text", "runs")).select(carried, "text", "cut.removed", "cut.kept")
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """Add ``removed`` (array of start and end, in bytes, of the maximal removed spans) and ``kept`` (binary).
+
+    A byte is removed when a 100-byte string of the same document covers it
+    that also starts earlier in the corpus: in a document with a smaller
+    doc_id, or further up in the same one. Strings are judged on the texts as
+    given. A null text counts as empty, and texts under 100 bytes stay whole.
+    Rows that repeat a doc_id and its text count as one document; different
+    texts under one doc_id are documents in an order of their own. Each row
+    without a doc_id is a document by itself, after all others. All columns of
+    ``docs`` are returned, but for earlier ones of the two added names.
+    """
+    columns = [
+        F.col("text") if c == "text" else F.col("other")[c].alias(c) for c in docs.columns if c not in ("removed", "kept")
+    ]
+    return _cut(docs).select(*columns, "removed", "kept")
 
 
 def repeat_digests(docs: DataFrame) -> DataFrame:
@@ -252,5 +277,5 @@ def shortened_texts(docs: DataFrame) -> DataFrame:
             out.append(b"".join([*kept, octets[at:]]).decode())
         return pa.array(out, pa.string())
 
-    columns = [F.col(c) if c != "text" else joined("text", "removed").alias("text") for c in docs.columns]
-    return without_repeats(docs).select(columns)
+    columns = [joined("text", "removed").alias("text") if c == "text" else F.col("other")[c].alias(c) for c in docs.columns]
+    return _cut(docs).select(columns)

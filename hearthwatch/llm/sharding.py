@@ -45,15 +45,19 @@ def shard_rows(df: DataFrame, key: str, shards: int, seed: int = 0) -> DataFrame
     placement, and a loader can compute where row n went with
     :func:`permuted`: shard = place % shards, slot = place / shards. Rows that
     repeat a key (null included) each get a place of their own; which of them
-    gets which is open. An empty table stays empty.
+    gets which is open. An empty table stays empty. Columns that are already
+    named ``shard`` or ``slot`` are replaced; all others stay as they are.
     """
+    rows = df.select(F.col(key).alias("key"), F.struct("*").alias("row"))
     place = permuted(F.col("row_number"), F.col("row_total"), seed)
     return (
-        numbered(df, key)
+        numbered(rows, "key")
         .withColumn("place", place)
-        .withColumn("shard", (F.col("place") % shards).cast("int"))
-        .withColumn("slot", F.floor(F.col("place") / shards).cast("long"))
-        .drop("place", "row_number", "row_total")
+        .select(
+            *[F.col("row")[c].alias(c) for c in df.columns if c not in ("shard", "slot")],
+            (F.col("place") % shards).cast("int").alias("shard"),
+            F.floor(F.col("place") / shards).cast("long").alias("slot"),
+        )
     )
 
 

@@ -83,12 +83,24 @@ def test_quality_on_documents_held_out_of_training(spark, data_root):
     assert right >= 0.95
 
 
-def test_documents_without_labels_are_all_kept(spark):
+def test_documents_are_all_kept_without_labels_of_both_qualities(spark):
     docs = spark.createDataFrame([(1, None, None, None, 1.0), (2, "a b", "s", "en", 2.0)],
                                  "doc_id long, text string, source string, lang string, score double")
-    labels = spark.createDataFrame([], "doc_id long, quality int")
+    for labels in ([], [(1, 1), (2, 1)], [(1, 0), (2, None)]):
+        kept = good_documents(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
+        assert kept.columns == docs.columns and kept.count() == 2
+    assert good_documents(docs.limit(0), spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")).count() == 0
+
+
+def test_each_row_is_judged_by_itself(spark):
+    good, poor = "This is a calm sentence of made-up prose, and it goes on for a while.", "BUY BUY BUY 99 99 !!! $$$ BUY BUY 99"
+    rows = [(i, good if i % 2 else poor, "s", "en") for i in range(200)]
+    # One id stands for a good and a poor text, and two rows have no id.
+    rows += [(500, good, "s", "en"), (500, poor, "s", "en"), (None, good, "s", "en"), (None, poor, "s", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, quality int")
     kept = good_documents(docs, labels)
-    assert kept.columns == docs.columns and kept.count() == 2
+    assert kept.count() == 102 and kept.where(F.col("text") != good).count() == 0
 
 
 def test_the_pipeline_packs_what_its_stages_keep(spark, odd):

@@ -75,6 +75,10 @@ def test_packing_fills_sequences_without_gaps(spark):
         assert at <= 100
     assert len(sequences) <= 204
     assert pack(df.limit(0), 100).count() == 0
+    names = ["row_number", "row_total", "number_bucket", "in_order"]
+    more = df.select("*", *[F.lit(n).alias(n) for n in names])
+    assert pack(more, 100).columns == [*more.columns, "sequence_id", "offset"]
+    assert pack(more, 100).select(names).distinct().collect() == [tuple(names)]
 
 
 def test_a_smallest_piece_gives_way_to_two_that_fit_more_tightly():
@@ -82,6 +86,14 @@ def test_a_smallest_piece_gives_way_to_two_that_fit_more_tightly():
     assert plan_sequences({60: 1, 30: 1, 25: 1, 15: 1}, 100)[0] == (1, {60: 1, 25: 1, 15: 1})
 
 
+def test_sharding_keeps_columns_of_any_name(spark):
+    names = ["place", "row_number", "row_total", "number_bucket", "in_order", "key", "row"]
+    rows = spark.range(20).select("id", *[F.lit(n).alias(n) for n in names])
+    placed = shard_rows(rows, "id", 3)
+    assert placed.columns == [*rows.columns, "shard", "slot"]
+    assert placed.select(names).distinct().collect() == [tuple(names)]
+
+
 @pytest.mark.parametrize("n", [0, 1, 7, 1000])
 def test_shards_are_even_and_their_slots_gapless(spark, n):
     rows = shard_rows(spark.range(n).withColumn("bucket", F.lit("extra")), "id", 8).collect()
