@@ -41,7 +41,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir:
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The places of all documents' token pieces in training sequences of up to 4096 tokens."""
+    """All documents' token pieces: their ids and their places in training sequences of up to 4096 tokens."""
     return packing.packed_documents(docs, jobs.tokenizer_file("word_bpe_49k.json").decode())
 
 

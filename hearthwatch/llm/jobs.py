@@ -45,10 +45,10 @@ def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's token pieces, placed into training sequences of up to 4096 tokens."""
-    return packing.packed_documents(
-        table(spark, source_dir, "documents"), tokenizer_file("word_bpe_49k.json").decode()
-    )
+    """The places of every document's token pieces in training sequences of up to 4096 tokens, with digests of their ids."""
+    tokenizer_json = tokenizer_file("word_bpe_49k.json").decode()
+    pieces = packing.token_pieces(table(spark, source_dir, "documents"), tokenizer_json, capacity=4096, end_id=1)
+    return packing.pack(pieces.drop("ids"), capacity=4096)
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

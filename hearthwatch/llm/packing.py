@@ -73,9 +73,10 @@ def word_ids(tokenizer_json: str) -> WordIds:
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: int) -> DataFrame:
     """Cut every document's ids, ``end_id`` added, into pieces of at most ``capacity``.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and
-    ``ids_crc32`` per piece. A null or empty text is one piece that holds
-    ``end_id`` alone. Only documents longer than ``capacity`` are cut.
+    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length``, ``ids_crc32``
+    and ``ids`` (little-endian 32-bit integers) per piece. A null or empty text
+    is one piece that holds ``end_id`` alone. Only documents longer than
+    ``capacity`` are cut.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     end, width = int(end_id).to_bytes(4, "little"), 4 * capacity
@@ -88,15 +89,16 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: in
                 ids = words.encode(text.as_py() or "") + end
                 for k, at in enumerate(range(0, len(ids), width)):
                     part = ids[at : at + width]
-                    rows.append((doc_id, k, at // 4, len(part) // 4, zlib.crc32(part)))
-            columns = list(zip(*rows)) or [()] * 5
-            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+                    rows.append((doc_id, k, at // 4, len(part) // 4, zlib.crc32(part), part))
+            columns = list(zip(*rows)) or [()] * 6
+            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "piece", "start", "length", "ids_crc32"]
+                [pa.array(c, t) for c, t in zip(columns, types)],
+                ["doc_id", "piece", "start", "length", "ids_crc32", "ids"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long"
+        cut, "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
     )
 
 
@@ -193,5 +195,5 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def packed_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
-    """Tokenise every document and place its pieces into sequences of at most ``capacity`` tokens."""
+    """Tokenise every document and place its pieces, with their ids, into sequences of at most ``capacity`` tokens."""
     return pack(token_pieces(docs, tokenizer_json, capacity, end_id), capacity)

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from hearthwatch.llm.bpe import SPLIT_PATTERN, decode_ids, encode_texts
 from hearthwatch.llm.chat import ChatTemplate, chat_digests, format_chats, read_turns
-from hearthwatch.llm.packing import pack, plan_sequences, token_pieces
+from hearthwatch.llm.packing import pack, packed_documents, plan_sequences, token_pieces
 from hearthwatch.llm.word_bpe import WordVocabulary, decode_words, encode_words, word_token_digests
 from hearthwatch.llm.sharding import shard_rows, sharded_documents
 
@@ -133,6 +133,18 @@ def test_chats_read_back_exactly_and_train_on_assistant_texts_only(spark):
     assert [chats[c].bad_turn for c in (1, 2, 3)] == [None, 0, 1]
 
 
+def test_packed_pieces_hold_all_ids_of_their_documents(spark):
+    tokenizer_json = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    known = Tokenizer.from_str(tokenizer_json)
+    texts = [*ODD_TEXTS, "one two, three! " * 100]
+    packed = packed_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), tokenizer_json, 64)
+    found = defaultdict(list)
+    for r in sorted(packed.collect(), key=lambda r: (r.doc_id, r.piece)):
+        assert len(r.ids) == 4 * r.length
+        found[r.doc_id] += np.frombuffer(r.ids, "<u4").tolist()
+    assert found == {i: [*known.encode(t or "", add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
+
+
 def test_pieces_are_cut_from_the_ids_of_the_tokenizers_library(spark):
     tokenizer_json = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
     known = Tokenizer.from_str(tokenizer_json)
