@@ -11,8 +11,11 @@ A sampled suffix comparison, cut off at the depth that matters:
 3. Strings that already started earlier in the same text are settled there, and
    so are runs whose sample occurs once in the corpus. Of equal runs, all but the
    first repeat it whole.
-4. What remains are first runs that share a sample but differ somewhere. Only
-   their strings are named one by one and compared across the corpus.
+4. What remains are first runs that share a sample but differ somewhere. Their
+   strings are filed again, under the smallest 84-byte name inside each, and
+   settled in the same way: far fewer differing strings share so long a sample.
+5. Only strings that are still open are named one by one and compared across the
+   corpus.
 """
 
 from __future__ import annotations
@@ -28,9 +31,11 @@ from hearthwatch.llm.common import saved, stored
 
 DEPTH = 100
 SAMPLE = 36
+LONG_SAMPLE = 84
 
-# Strings of a long text are handled so many at a time.
+# Strings of a long text are handled so many at a time, and so many of its open runs.
 CHUNK = 1 << 18
+OPEN_RUNS = 1 << 12
 
 # A run is packed into one long: start * RUN_UNIT + number of strings.
 RUN_UNIT = 1 << 20
@@ -60,13 +65,27 @@ def string_names(octets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return middle, _named(middle[: n - 99], middle[32 : n - 67], middle[64 : n - 35])
 
 
-def _smallest_within(small: np.ndarray) -> np.ndarray:
-    """For each ``DEPTH``-byte string, the smallest sample name inside it."""
-    width, done, least = DEPTH - SAMPLE + 1, 1, small
+def _smallest_within(names: np.ndarray, sample: int) -> np.ndarray:
+    """For each ``DEPTH``-byte string, the smallest name of the ``sample``-byte strings inside it."""
+    width, done, least = DEPTH - sample + 1, 1, names
     while done * 2 <= width:
         least = np.minimum(least[:-done], least[done:])
         done *= 2
-    return np.minimum(least[: len(small) - width + 1], least[width - done :])
+    return np.minimum(least[: len(names) - width + 1], least[width - done :])
+
+
+def _split(
+    samples: np.ndarray, names: np.ndarray, starts: np.ndarray, again: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of consecutive strings with one sample, as in :func:`runs_of`; ``again`` marks strings that repeat themselves."""
+    other = ((samples[1:] != samples[:-1]) & ~again[1:]) | (again[1:] != again[:-1]) | (np.diff(starts) != 1)
+    first = np.concatenate([[0], np.flatnonzero(other) + 1])
+    within = np.arange(len(names)) - np.repeat(first, np.diff(np.append(first, len(names))))
+    first = np.flatnonzero((within == 0) | ((within % DEPTH == 0) & ~again))
+    size = np.diff(np.append(first, len(names)))
+    content = _named(names[first], names[first + size - 1], size.astype(np.uint64)) | np.uint64(1)
+    content[again[first]] = REPEATS_ITSELF
+    return samples[first], content, starts[first] * RUN_UNIT + size
 
 
 def runs_of(octets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,20 +99,12 @@ def runs_of(octets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     found = []
     for base in range(0, len(octets) - DEPTH + 1, CHUNK):
         small, names = string_names(octets[base : base + CHUNK + DEPTH - 1])
-        samples = _smallest_within(small)
         again = np.zeros(len(names), bool)
         ordered = np.sort(names)
         if (ordered[1:] == ordered[:-1]).any():
             order = np.argsort(names, kind="stable")
             again[order[1:][names[order][1:] == names[order][:-1]]] = True
-        new = np.flatnonzero(((samples[1:] != samples[:-1]) & ~again[1:]) | (again[1:] != again[:-1])) + 1
-        first = np.concatenate([[0], new])
-        within = np.arange(len(names)) - np.repeat(first, np.diff(np.append(first, len(names))))
-        first = np.flatnonzero((within == 0) | ((within % DEPTH == 0) & ~again))
-        size = np.diff(np.append(first, len(names)))
-        content = _named(names[first], names[first + size - 1], size.astype(np.uint64)) | np.uint64(1)
-        content[again[first]] = REPEATS_ITSELF
-        found.append((samples[first], content, (base + first) * RUN_UNIT + size))
+        found.append(_split(_smallest_within(small, SAMPLE), names, base + np.arange(len(names)), again))
     if not found:
         return np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64)
     return tuple(np.concatenate(column) for column in zip(*found))
@@ -117,58 +128,109 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _spread(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, ``size`` of them."""
+    return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
+def open_runs_of(octets: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The strings of ``runs`` (sorted) as runs with one long sample: sample name, content name, packed start and length."""
+    start, size = np.divmod(runs, RUN_UNIT)
+    width = size + DEPTH - 1
+    middle, names = string_names(octets[_spread(start, width)])
+    n = len(middle)
+    samples = _smallest_within(_named(middle[: n - 48], middle[24 : n - 24], middle[48:]), LONG_SAMPLE)
+    at = _spread(np.cumsum(width) - width, size)
+    return _split(samples[at], names[at], _spread(start, size), np.zeros(len(at), bool))
+
+
+def _open_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Files the strings of the runs asked for in each text under long samples, with the bytes they cover."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            found = []
+            for doc_id, text, asked in zip(*(column[at : at + 256] for column in batch.columns)):
+                if not asked.is_valid:
+                    continue
+                octets, runs = _octets(text), np.sort(asked.values.to_numpy())
+                whole = octets.tobytes()
+                for part in range(0, len(runs), OPEN_RUNS):
+                    sample, content, run = open_runs_of(octets, runs[part : part + OPEN_RUNS])
+                    covered = [whole[r // RUN_UNIT : r // RUN_UNIT + r % RUN_UNIT + DEPTH - 1] for r in run.tolist()]
+                    found.append((sample.view(np.int64), content.view(np.int64), np.full(len(run), doc_id.as_py()), run, covered))
+            if found:
+                *numbers, covered = zip(*found)
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(np.concatenate(c)) for c in numbers), pa.array([c for part in covered for c in part], pa.binary())],
+                    ["sample", "content", "doc_id", "run", "covered"],
+                )
+
+
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Names the strings of the runs asked for in each text."""
+    """Names every string of runs, given with the bytes they cover."""
     for batch in batches:
-        for doc_id, text, runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-            if not runs.is_valid:
-                continue
-            octets, names, starts = _octets(text), [], []
-            for run in runs.as_py():
-                start, size = divmod(run, RUN_UNIT)
-                names.append(string_names(octets[start : start + size + DEPTH - 1])[1])
-                starts.append(np.arange(start, start + size))
-            name, start = np.concatenate(names), np.concatenate(starts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(name.view(np.int64)), pa.array(np.full(len(name), doc_id)), pa.array(start)],
-                ["name", "doc_id", "start"],
-            )
+        if not batch.num_rows:
+            continue
+        doc_id, run = (batch.column(c).to_numpy() for c in ("doc_id", "run"))
+        start, size = np.divmod(run, RUN_UNIT)
+        width = size + DEPTH - 1
+        names = string_names(np.frombuffer(b"".join(batch.column("covered").to_pylist()), np.uint8))[1]
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(names[_spread(np.cumsum(width) - width, size)].view(np.int64)),
+                pa.array(np.repeat(doc_id, size)),
+                pa.array(_spread(start, size)),
+            ],
+            ["name", "doc_id", "start"],
+        )
+
+
+def _shared(runs: DataFrame) -> DataFrame:
+    """Runs whose sample occurs more than once, and those that repeat their own text; computed once."""
+    itself = F.col("content") == int(REPEATS_ITSELF)
+    several = runs.where(~itself).groupBy("sample").count().where("count > 1")
+    return stored(runs.join(several, "sample", "left").where(F.col("count").isNotNull() | itself).drop("count"))
+
+
+def _settled(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Runs that repeat an earlier one whole, and first runs that share their sample with different ones: ``doc_id``, ``run``."""
+    place = F.struct("doc_id", "run")
+    firsts = runs.groupBy("sample", "content").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    repeats = (
+        runs.join(firsts.where("copies > 1"), ["sample", "content"]).where(place > F.col("first")).select("doc_id", "run")
+    )
+    several = firsts.groupBy("sample").count().where("count > 1").select("sample")
+    return repeats, firsts.join(several, "sample", "left_semi").select("first.doc_id", "first.run")
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """Runs of 100-byte strings that also start earlier: ``doc_id``, ``run`` (packed start and number of strings)."""
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    runs = texts.mapInArrow(_runs, "sample long, content long, doc_id long, run long")
-    itself = int(REPEATS_ITSELF)
-    shared = runs.where(F.col("content") != itself).groupBy("sample").count().where("count > 1")
-    runs = stored(
-        runs.join(shared, "sample", "left").where(F.col("count").isNotNull() | (F.col("content") == itself)).drop("count")
+    runs = _shared(texts.mapInArrow(_runs, "sample long, content long, doc_id long, run long"))
+    itself = F.col("content") == int(REPEATS_ITSELF)
+    repeats, open_runs = _settled(runs.where(~itself))
+    asked = open_runs.groupBy(F.col("doc_id").alias("asked_of")).agg(F.collect_list("run").alias("runs"))
+    finer = stored(
+        texts.join(asked, F.col("doc_id") == F.col("asked_of"))
+        .select("doc_id", "text", "runs")
+        .mapInArrow(_open_runs, "sample long, content long, doc_id long, run long, covered binary")
     )
-    place = F.struct("doc_id", "run")
-    firsts = (
-        runs.where(F.col("content") != itself)
-        .groupBy("sample", "content")
-        .agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    )
-    repeats = (
-        runs.join(firsts.where("copies > 1"), ["sample", "content"]).where(place > F.col("first")).select("doc_id", "run")
+    finer_repeats, still_open = _settled(_shared(finer.drop("covered")))
+    # Joined by document: neighbouring runs cover nearly the same bytes, so they stay together and compress well.
+    still_asked = still_open.groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
+    strings = (
+        finer.select("doc_id", "run", "covered")
+        .join(still_asked, "doc_id")
+        .where(F.array_contains("runs", F.col("run")))
+        .select("doc_id", "run", "covered")
+        .mapInArrow(_strings, "name long, doc_id long, start long")
     )
-    several = firsts.groupBy("sample").count().where("count > 1").select("sample")
-    open_runs = firsts.join(several, "sample", "left_semi").select("first.doc_id", "first.run")
-    asked = open_runs.groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
-    # A left join, as in _cut: both then read one shuffle of the texts.
-    joined = texts.join(asked.withColumnRenamed("doc_id", "asked_of"), F.col("doc_id") == F.col("asked_of"), "left")
-    needed = F.when(F.col("runs").isNotNull(), F.col("text"))
-    strings = joined.select("doc_id", needed.alias("text"), "runs").mapInArrow(_strings, "name long, doc_id long, start long")
     place = F.struct("doc_id", "start")
     earliest = strings.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
     later = strings.join(earliest, "name").where(place > F.col("first"))
-    return (
-        runs.where(F.col("content") == itself)
-        .select("doc_id", "run")
-        .union(repeats)
-        .union(later.select("doc_id", (F.col("start") * RUN_UNIT + 1).alias("run")))
-    )
+    # Kept before the texts are joined once more, so that Spark can drop what it shuffled up to here.
+    parts = stored(finer_repeats.union(later.select("doc_id", (F.col("start") * RUN_UNIT + 1).alias("run"))))
+    return runs.where(itself).select("doc_id", "run").union(repeats).union(parts)
 
 
 def _names_each_text(docs: DataFrame) -> bool:
@@ -194,7 +256,7 @@ def _cut(docs: DataFrame) -> DataFrame:
         rows = _renumbered(docs.select("doc_id", "text", other))
     elif len(docs.columns) > 2:
         rows = docs.select("doc_id", "text", other)
-    else:  # The ids alone are added last, so that both joins with the texts read one shuffle.
+    else:
         rows = docs
     spans = repeated_runs(rows).groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
 

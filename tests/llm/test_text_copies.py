@@ -5,9 +5,10 @@ import random
 import re
 
 import corpus_pipeline
+import numpy as np
 
 from hearthwatch.llm.minhash import near_duplicates
-from hearthwatch.llm.repeats import repeat_digests, shortened_texts, without_repeats
+from hearthwatch.llm.repeats import RUN_UNIT, open_runs_of, repeat_digests, shortened_texts, without_repeats
 
 DOCS = "doc_id long, text string"
 
@@ -62,6 +63,20 @@ def test_repeated_passages_match_a_search_of_every_string(spark):
         assert r.kept_sha256 == hashlib.sha256(kept).hexdigest(), doc_id
 
 
+def test_strings_with_a_common_middle_are_only_named_where_more_is_alike():
+    rng = random.Random(9)
+    middle = words(rng, 12)[:60]
+    texts = [f"{words(rng, 30)}{middle}{words(rng, 30)}".encode() for _ in range(40)]
+    found = []
+    for text in texts:
+        octets = np.frombuffer(text, np.uint8)
+        whole = np.array([len(text) - 99])  # One run with all strings of the text.
+        sample, _, run = open_runs_of(octets, whole)
+        assert (run % RUN_UNIT).sum() == len(text) - 99
+        found += set(sample.tolist())
+    assert len(found) == len(set(found))
+
+
 def test_shortened_texts_keep_other_columns_and_whole_characters(spark):
     rows = [(i, t, f"run {i}") for i, t in passages(random.Random(2))]
     # The extra column has the name of a column that the operator works with.
