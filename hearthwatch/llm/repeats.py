@@ -54,14 +54,19 @@ def _named(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     return h
 
 
-def string_names(octets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Names of all strings of ``SAMPLE`` bytes and of all strings of ``DEPTH`` bytes, by their start."""
+def _sample_names(octets: np.ndarray) -> np.ndarray:
+    """Names of all strings of ``SAMPLE`` bytes, by their start."""
     one = octets.astype(np.uint64)
     two = one[:-1] | one[1:] << np.uint64(8)
     four = two[:-2] | two[2:] << np.uint64(16)
     n = len(octets)
     small = _named(four[: n - 11], four[4 : n - 7], four[8 : n - 3])
-    middle = _named(small[: n - 35], small[12 : n - 23], small[24 : n - 11])
+    return _named(small[: n - 35], small[12 : n - 23], small[24 : n - 11])
+
+
+def string_names(octets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Names of all strings of ``SAMPLE`` bytes and of all strings of ``DEPTH`` bytes, by their start."""
+    middle, n = _sample_names(octets), len(octets)
     return middle, _named(middle[: n - 99], middle[32 : n - 67], middle[64 : n - 35])
 
 
@@ -114,6 +119,22 @@ def _octets(text: pa.Scalar) -> np.ndarray:
     return np.frombuffer((text.as_py() or "").encode(), np.uint8)
 
 
+def samples_of(octets: np.ndarray) -> np.ndarray:
+    """The sample of each stretch of strings that share one, without telling repeated strings apart."""
+    found = [np.empty(0, np.uint64)]
+    for base in range(0, len(octets) - DEPTH + 1, CHUNK):
+        samples = _smallest_within(_sample_names(octets[base : base + CHUNK + DEPTH - 1]), SAMPLE)
+        found.append(samples[np.append(True, samples[1:] != samples[:-1])])
+    return np.concatenate(found)
+
+
+def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            found = np.concatenate([samples_of(_octets(text)) for text in batch.column(0)[at : at + 256]])
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["sample"])
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
@@ -185,10 +206,10 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _shared(runs: DataFrame) -> DataFrame:
-    """Runs whose sample occurs more than once, and those that repeat their own text; computed once."""
+def _shared(runs: DataFrame, samples: DataFrame) -> DataFrame:
+    """Runs whose sample occurs more than once in ``samples``, and those that repeat their own text; computed once."""
     itself = F.col("content") == int(REPEATS_ITSELF)
-    several = runs.where(~itself).groupBy("sample").count().where("count > 1")
+    several = samples.groupBy("sample").count().where("count > 1")
     return stored(runs.join(several, "sample", "left").where(F.col("count").isNotNull() | itself).drop("count"))
 
 
@@ -206,7 +227,10 @@ def _settled(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """Runs of 100-byte strings that also start earlier: ``doc_id``, ``run`` (packed start and number of strings)."""
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    runs = _shared(texts.mapInArrow(_runs, "sample long, content long, doc_id long, run long"))
+    runs = _shared(
+        texts.mapInArrow(_runs, "sample long, content long, doc_id long, run long"),
+        texts.select("text").mapInArrow(_samples, "sample long"),
+    )
     itself = F.col("content") == int(REPEATS_ITSELF)
     repeats, open_runs = _settled(runs.where(~itself))
     asked = open_runs.groupBy(F.col("doc_id").alias("asked_of")).agg(F.collect_list("run").alias("runs"))
@@ -215,7 +239,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         .select("doc_id", "text", "runs")
         .mapInArrow(_open_runs, "sample long, content long, doc_id long, run long, covered binary")
     )
-    finer_repeats, still_open = _settled(_shared(finer.drop("covered")))
+    finer_repeats, still_open = _settled(_shared(finer.drop("covered"), finer.select("sample")))
     # Joined by document: neighbouring runs cover nearly the same bytes, so they stay together and compress well.
     still_asked = still_open.groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
     strings = (
