@@ -118,3 +118,23 @@ def test_load_profile_clusters_cover_devices_with_power(spark, sf_mid):
     assert clusters.join(with_power, "device_id", "left_anti").count() == 0
     assert clusters.select("cluster").distinct().count() > 1
 
+
+
+def test_load_profiles_average_over_days_and_are_computed_once(spark):
+    rows = [  # two rooms at 1 o'clock, a day without known power, an hour without a time
+        ("a", "2026-07-01 01:00:00", 1.0), ("a", "2026-07-01 01:00:00", 2.0), ("a", "2026-07-02 05:00:00", 1.0),
+        ("a", "2026-07-03 05:00:00", None), ("a", None, 9.0), ("b", "2026-07-01 23:00:00", 4.0), ("c", "2026-07-01 02:00:00", 0.0),
+    ]
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    fact = spark.createDataFrame(rows, "device_id string, event_hour string, total_power_kwh double").withColumn(
+        "event_hour", F.col("event_hour").cast("timestamp")
+    )
+    found = learning.device_load_profile_clusters(fact.mapInArrow(counted, fact.schema), k=2).collect()
+    assert {r.device_id: (r.peak_hour_of_day, r.mean_daily_kwh) for r in found} == {"a": (1, 2.0), "b": (23, 4.0)}
+    assert seen.value == len(rows)
