@@ -51,25 +51,25 @@ def numbered(
     in one place; numbering inside a bucket is a separate task per bucket, so a
     value of ``within`` holding most rows is still spread over all buckets.
     """
-    within = within or []
+    # One struct stands for all columns of ``within``. Nulls in it are equal, so rows meet their offsets where they were numbered.
+    group = ["number_group"] if within else []
+    place = [*group, "number_bucket"]
     bucketed = df.withColumn("number_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
-    counts = bucketed.groupBy(*within, "number_bucket").agg(F.count("*").alias("in_bucket"))
-    before = Window.partitionBy(*within).orderBy("number_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    if within:
+        bucketed = bucketed.withColumn("number_group", F.struct(*within))
+    counts = bucketed.groupBy(*place).agg(F.count("*").alias("in_bucket"))
+    before = Window.partitionBy(*group).orderBy("number_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        *[F.col(c).alias(f"offset_{c}") for c in within],
-        F.col("number_bucket").alias("offset_bucket"),
+        *place,
         F.coalesce(F.sum("in_bucket").over(before), F.lit(0)).alias("rows_before"),
-        F.sum("in_bucket").over(Window.partitionBy(*within)).alias("row_total"),
+        F.sum("in_bucket").over(Window.partitionBy(*group)).alias("row_total"),
     )
-    inside = Window.partitionBy(*within, "number_bucket").orderBy(key, *(order or []))
-    same = F.col("number_bucket") == F.col("offset_bucket")
-    for c in within:
-        same = same & F.col(c).eqNullSafe(F.col(f"offset_{c}"))
+    inside = Window.partitionBy(*place).orderBy(key, *(order or []))
     return (
         bucketed.withColumn("in_order", F.row_number().over(inside))
-        .join(offsets, same)
+        .join(offsets, place)
         .withColumn("row_number", F.col("rows_before") + F.col("in_order") - 1)
-        .drop("number_bucket", "in_order", "offset_bucket", "rows_before", *[f"offset_{c}" for c in within])
+        .drop(*place, "in_order", "rows_before")
     )
 
 

@@ -81,6 +81,19 @@ def test_packing_fills_sequences_without_gaps(spark):
     assert pack(more, 100).select(names).distinct().collect() == [tuple(names)]
 
 
+def test_pieces_are_shuffled_once_for_their_places(spark):
+    df = spark.range(50).select(F.col("id").alias("doc_id"), F.lit(0).alias("piece"), (F.col("id") % 9 + 1).alias("length"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = pack(df.withColumn("ids", F.lit(b"ids")), 100)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert "SortMergeJoin" in plan and len(shuffles) == 4  # one of the pieces, three of their counts
+
+
 def test_a_smallest_piece_gives_way_to_two_that_fit_more_tightly():
     # Greedily 60 + 30 leaves 10 free; 30 gives way to 25 + 15, which fill the sequence.
     assert plan_sequences({60: 1, 30: 1, 25: 1, 15: 1}, 100)[0] == (1, {60: 1, 25: 1, 15: 1})
