@@ -23,6 +23,9 @@ GUARD = 28
 # Products per filter; more would drown the weaker components in the strongest one's rounding errors.
 LARGEST_DEGREE = 12
 
+# Every pass reads the vectors in one task per core, or in more where a task would get more vectors than this.
+VECTORS_PER_TASK = 100_000
+
 # An eigenpair counts as exact when its residual is at most this share of the largest eigenvalue.
 EXACT = 1e-13
 
@@ -152,7 +155,8 @@ def whitened_embeddings(embeddings: DataFrame, components: int = 4) -> DataFrame
     rows = rows.where(F.size("x") == dims)
     fit = saved(rows.select("x").distinct())
     n, sums = _exact_sums(fit, dims)
-    covariance = Covariance(fit, n, sums)
+    tasks = max(spark.sparkContext.defaultParallelism, n // VECTORS_PER_TASK)
+    covariance = Covariance(fit.coalesce(tasks), n, sums)
     values, vectors = leading_components(covariance, dims, components)
     real = values > max(values[0], 1e-300) * 1e-12
     values, vectors = values[real], vectors[:, real]

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from hearthwatch.llm import whitening
 from hearthwatch.llm.binary_codes import near_duplicate_vectors
 from hearthwatch.llm.graph_index import nearest_neighbours
 from hearthwatch.llm.hard_negatives import hard_negatives, hilbert_keys
@@ -93,6 +94,27 @@ def test_whitening_matches_a_full_decomposition(spark):
     assert np.allclose([one[k].explained for k in (1, 2, 3, 4)], values / np.trace(np.cov(distinct.T, bias=True)))
 
 
+def test_whitening_passes_need_no_more_tasks_than_cores(spark, monkeypatch):
+    seen = []
+
+    class Watched(whitening.Covariance):
+        def times(self, block):
+            seen.append(self.rows.rdd.getNumPartitions())
+            return super().times(block)
+
+    monkeypatch.setattr(whitening, "Covariance", Watched)
+    many = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in many}
+    try:
+        for k, v in many.items():
+            spark.conf.set(k, v)
+        whitened_embeddings(spark.createDataFrame([(i, [float(i), float(i * i % 7)], 0) for i in range(200)], SCHEMA))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert seen and max(seen) <= spark.sparkContext.defaultParallelism
+
+
 def test_whitening_of_equal_huge_and_flat_vectors(spark):
     def run(vectors):
         return whitened_embeddings(spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors)], SCHEMA)).collect()
