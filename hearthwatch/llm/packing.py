@@ -9,10 +9,13 @@ deals the pieces into the places of the plan.
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
+from array import array
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,47 +30,75 @@ from hearthwatch.llm.common import numbered, saved
 # Pieces of one length are numbered in this many parallel buckets.
 LENGTH_BUCKETS = 64
 
-# A worker remembers the ids of this many words, and of none longer than this, then starts afresh.
-REMEMBERED, REMEMBERED_BYTES = 1 << 19, 64
+# A worker remembers the ids of this many parts of words and of this many whole words, and of none longer than this.
+PARTS, WORDS, REMEMBERED_LENGTH = 1 << 18, 1 << 17, 64
 
+# Latin letters, digits and usual punctuation: always in normal form C, and each is lower-cased by itself.
+BEYOND_ASCII = [chr(c) for c in (*range(0xA1, 0x130), *range(0x131, 0x180), *range(0x2010, 0x2028), 0x20AC)]
+LATIN = re.compile(f"[\\t\\n\\r -~{''.join(BEYOND_ASCII)}]*")
 
-class WordIds(dict):
-    """Token ids of white-space separated words, packed as 32-bit integers.
 
-    For tokenizers that drop white space and never join words over it, so a
-    text's ids are those of its words in turn.
+class Remembered(dict):
+    """Packed token ids by text, worked out when first asked for. When it holds ``size`` texts, it starts afresh."""
+
+    def __init__(self, encode: Callable[[str | bytes], bytes], size: int):
+        self.encode, self.size = encode, size
+
+    def __missing__(self, text: str | bytes) -> bytes:
+        ids = self.encode(text)
+        if len(text) <= REMEMBERED_LENGTH:
+            if len(self) >= self.size:
+                self.clear()
+            self[text] = ids
+        return ids
+
+
+def word_pattern(tokenizer_json: str) -> str:
+    """The pattern by which a tokenizer file cuts words into parts."""
+    return json.loads(tokenizer_json)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+
+
+class WordIds:
+    """Token ids of texts, packed as 32-bit integers.
+
+    For tokenizers that lower-case, drop white space and cut words by a pattern
+    into parts that are merged separately: a text's ids are those of its parts
+    in turn. The library merges every part; where a text holds other than Latin
+    letters, it also cuts the words.
     """
 
-    def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+    def __init__(self, tokenizer_json: str, pattern: str):
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.normalize, self.cut = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        self.merge = tokenizer.model.tokenize
+        letters, numbers = ("".join(filter(kind, BEYOND_ASCII)) for kind in (str.isalpha, str.isnumeric))
+        self.parts_of = re.compile(pattern.replace(r"\p{L}", "A-Za-z" + letters).replace(r"\p{N}", "0-9" + numbers)).findall
+        # What the tokenizer writes for the bytes of a character beyond ASCII.
+        self.written = {ord(c): self.cut(c)[0][0] for c in BEYOND_ASCII}
+        self.parts, self.words = Remembered(self._part, PARTS), Remembered(self._word, WORDS)
 
     def encode(self, text: str) -> bytes:
-        raw = text.encode()
-        words = (raw.lower() if text.isascii() else raw).split()
-        fresh = [w for w in set(words) if w not in self]
-        if not fresh:
-            return b"".join(map(self.__getitem__, words))
-        encoded = dict(zip(fresh, self._encode_words([w.decode() for w in fresh]), strict=True))
-        ids = b"".join([self.get(w) or encoded.get(w, b"") for w in words])
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self.update((w, i) for w, i in encoded.items() if len(w) <= REMEMBERED_BYTES)
-        return ids
+        if LATIN.fullmatch(text):
+            return b"".join(map(self.parts.__getitem__, self.parts_of(text.lower())))
+        return b"".join(map(self.words.__getitem__, text.encode().split()))
+
+    def _part(self, part: str) -> bytes:
+        return self._merged(part if part.isascii() else part.translate(self.written))
+
+    def _word(self, raw: bytes) -> bytes:
+        word = raw.decode()
+        if LATIN.fullmatch(word):
+            return b"".join(map(self.parts.__getitem__, self.parts_of(word.lower())))
+        return b"".join([self._merged(part) for part, _ in self.cut(self.normalize(word))])
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Encodes the words as one text, then cuts the ids where a new word starts."""
-        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        starts = np.cumsum([0, *(len(w) + 1 for w in words)])
-        at = np.fromiter((s for s, _ in found.offsets), dtype=np.int64, count=len(found.ids))
-        ids, cuts = np.array(found.ids, dtype="<u4").tobytes(), (np.searchsorted(at, starts) * 4).tolist()
-        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+    def _merged(self, part: str) -> bytes:
+        return array("I", [token.id for token in self.merge(part)]).tobytes()
 
 
 @lru_cache(maxsize=1)
-def word_ids(tokenizer_json: str) -> WordIds:
-    """The tokenizer and its remembered words, which a worker keeps from task to task."""
-    return WordIds(tokenizer_json)
+def word_ids(tokenizer_json: str, pattern: str) -> WordIds:
+    """The tokenizer and what it remembers, which a worker keeps from task to task."""
+    return WordIds(tokenizer_json, pattern)
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: int) -> DataFrame:
@@ -79,10 +110,11 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: in
     ``capacity`` are cut.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    pattern = word_pattern(tokenizer_json)
     end, width = int(end_id).to_bytes(4, "little"), 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_ids(shared.value)
+        words = word_ids(shared.value, pattern)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

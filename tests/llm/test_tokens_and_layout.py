@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from hearthwatch.llm.bpe import SPLIT_PATTERN, decode_ids, encode_texts
 from hearthwatch.llm.chat import ChatTemplate, chat_digests, format_chats, read_turns
-from hearthwatch.llm.packing import pack, packed_documents, plan_sequences, token_pieces
+from hearthwatch.llm.packing import WordIds, pack, packed_documents, plan_sequences, token_pieces, word_pattern
 from hearthwatch.llm.word_bpe import WordVocabulary, decode_words, encode_words, word_token_digests
 from hearthwatch.llm.sharding import shard_rows, sharded_documents
 
@@ -169,3 +169,21 @@ def test_pieces_are_cut_from_the_ids_of_the_tokenizers_library(spark):
         ids = known.encode(text or "", add_special_tokens=False).ids + [1]
         parts = [np.array(ids[at : at + 64], "<u4") for at in range(0, len(ids), 64)]
         assert sorted(found[doc_id]) == [(k, 64 * k, len(p), zlib.crc32(p.tobytes())) for k, p in enumerate(parts)]
+
+
+def test_every_character_is_cut_and_merged_as_by_the_tokenizers_library():
+    tokenizer_json = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    known, words = Tokenizer.from_str(tokenizer_json), WordIds(tokenizer_json, word_pattern(tokenizer_json))
+    for c in map(chr, (*range(0x250), *range(0x370, 0x400), *range(0x2000, 0x2100), 0x301, 0x4E2D, 0x1F600)):
+        text = f"{c} A{c}É's {c}{c}1{c} we'll"
+        assert words.encode(text) == np.array(known.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), ascii(text)
+
+
+def test_each_part_of_a_word_is_merged_once():
+    tokenizer_json = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    words, merged = WordIds(tokenizer_json, word_pattern(tokenizer_json)), []
+    merge = words.merge
+    words.merge = lambda part: merged.append(part) or merge(part)
+    for text in ("Straße, house. House!", "house straße (HOUSE) house,"):
+        words.encode(text)
+    assert sorted(merged) == sorted(["straÃŁe", "house", ",", ".", "!", "(", ")"])
