@@ -8,9 +8,9 @@
 3. Where that leaves members unlinked, all are compared once more, with the member
    most like the pivot: in a family of edited copies, that is one with few edits.
 4. Two members that are linked with neither may still be linked with each other.
-   Such pairs must share one of the first shingles of both sets, when shingles
-   foreign to the second pivot come first. Only pairs that share one early enough,
-   and whose packed minima agree in enough bits, are compared.
+   Such a pair must differ from the second pivot in the same shingles for the
+   most part. Differences that few members have come first, so only pairs that
+   share one early enough, and whose packed minima agree in enough bits, are compared.
 5. Connected groups of all confirmed links are the components.
 """
 
@@ -122,17 +122,25 @@ def estimated(a: Column, b: Column, minima: int) -> Column:
     return (1 - reduce(Column.__add__, differ) / minima - chance) / (1 - chance)
 
 
-def compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int, beside: DataFrame | None = None) -> DataFrame:
     """Compare the whole shingle sets of ``a`` and ``b`` in every pair of document ids.
 
-    Returns ``a``, ``b``, ``alike`` (their similarity), ``linked`` and the first shingles of a (``early``) and
-    its set size ``n``, where shingles that b lacks come first, then all in the
-    order of their hashes. Each text travels once for every pair it is ``a`` of,
-    and once for every part of the pairs it is ``b`` of; a task holds two sets.
+    Returns ``a``, ``b``, ``alike`` (their similarity), ``linked``, the size of
+    a's set (``n``) and the number of shingles that only one of both has
+    (``differ``). Each text travels once for every pair it is ``a`` of, and once
+    for every part of the pairs it is ``b`` of; a task holds three sets.
+
+    ``beside`` names a further document (``doc_id``) for every ``b``. With it,
+    ``early`` holds the first shingles in which a and b differ, as many as
+    :func:`_between_members` needs. Those where a differs from the further
+    document too come first, since few other documents share them.
     """
     parted = pairs.withColumn("part", F.pmod(F.xxhash64("a"), F.lit(PIVOT_PARTS)))
-    members = parted.select("b", "part", F.lit(1).alias("member"), F.col("a").alias("doc_id"))
-    heads = parted.select("b", "part").distinct().select("b", "part", F.lit(0), F.col("b").alias("doc_id"))
+    members = parted.select("b", "part", F.lit(2).alias("member"), F.col("a").alias("doc_id"))
+    parts = parted.select("b", "part").distinct()
+    heads = parts.select("b", "part", F.lit(0), F.col("b").alias("doc_id"))
+    if beside is not None:
+        heads = heads.union(parts.join(beside, "b").select("b", "part", F.lit(1), "doc_id"))
     rows = (
         members.union(heads)
         .join(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
@@ -140,37 +148,66 @@ def compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
         .sortWithinPartitions("b", "part", "member")
         .select("b", "member", "doc_id", "text")
     )
+    ordered = beside is not None
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head = np.empty(0, np.uint64)
+        head = further = np.empty(0, np.uint64)
         for batch in batches:
             out = []
             ids = zip(*(batch.column(c).to_pylist() for c in range(3)))
             for (b, member, a), text in zip(ids, batch.column(3)):
                 found = shingles(text.as_py(), width)
-                if not member:
-                    head = found
+                if member == 0:
+                    head = further = found
+                    continue
+                if member == 1:
+                    further = found
                     continue
                 known = np.isin(found, head, assume_unique=True)
                 common = int(known.sum())
-                first = np.concatenate([found[~known], found[known]])[: len(found) - len(found) * percent // 100 + 1]
                 either = len(found) + len(head) - common
-                out.append((a, b, common / either, 100 * common >= percent * either, len(found), _signed(first)))
-            columns = list(zip(*out)) or [()] * 6
-            types = (pa.int64(), pa.int64(), pa.float64(), pa.bool_(), pa.int64(), pa.list_(pa.int64()))
+                linked = 100 * common >= percent * either
+                early = _early(found, head, further, known, linked, percent) if ordered else []
+                out.append((a, b, common / either, linked, len(found), either - common, early))
+            columns = list(zip(*out)) or [()] * 7
+            types = (pa.int64(), pa.int64(), pa.float64(), pa.bool_(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types)], ["a", "b", "alike", "linked", "n", "early"]
+                [pa.array(c, t) for c, t in zip(columns, types)], ["a", "b", "alike", "linked", "n", "differ", "early"]
             )
 
-    return rows.mapInArrow(compare, "a long, b long, alike double, linked boolean, n long, early array<long>")
+    return rows.mapInArrow(
+        compare, "a long, b long, alike double, linked boolean, n long, differ long, early array<long>"
+    )
+
+
+def _early(
+    found: np.ndarray, head: np.ndarray, further: np.ndarray, known: np.ndarray, linked: bool, percent: int
+) -> list[int]:
+    """The first differences between a set and its pivot's, one of which any other member linked with it must share.
+
+    Two linked sets differ in at most (100 - percent) / (100 + percent) of their
+    summed sizes, and in (100 - percent) / percent of either size. A member that
+    is not linked with the pivot differs from it in more than that. So a member
+    linked with such a one shares at least ``shared`` of its differences.
+    """
+    foreign, missing = found[~known], np.setdiff1d(head, found, assume_unique=True)
+    in_further, not_in_further = np.isin(foreign, further), ~np.isin(missing, further)
+    rare_first = np.concatenate(
+        [foreign[~in_further], missing[~not_in_further], foreign[in_further], missing[not_in_further]]
+    )
+    differ, n = len(rare_first), len(found)
+    sizes = n - len(head) if linked else n + len(head)
+    half = -(((100 - percent) * sizes - (100 + percent) * differ) // (2 * (100 + percent)))
+    shared = max(1, half, differ - (100 - percent) * n // percent)
+    return _signed(rare_first[: differ - shared + 1])
 
 
 def _between_members(stars: DataFrame, groups: DataFrame, codes: DataFrame, percent: int) -> DataFrame:
     """Pairs of members of one pivot that may be linked though their groups are not connected yet.
 
-    Two sets of sizes m and n that reach the threshold have an overlap of at
-    least percent * (m + n) / (100 + percent). Seen from the first shingle they
-    share, the rest of both sets must be long enough for that.
+    Two sets that differ from the pivot in d and e shingles, and share s of these
+    differences, differ from each other in d + e - 2 * s. Seen from the first
+    difference they share, enough must be left of both for a link.
     """
     label = groups.select(F.col("id").alias("a"), F.col("component_id").alias("group"))
     of_pivot = groups.select(F.col("id").alias("b"), F.col("component_id").alias("pivot_group"))
@@ -179,15 +216,16 @@ def _between_members(stars: DataFrame, groups: DataFrame, codes: DataFrame, perc
         .join(of_pivot, "b", "left")
         .withColumn("group", F.coalesce("group", "a"))
         .withColumn("apart", F.col("group") != F.coalesce("pivot_group", "b"))
-        .select("b", "a", "n", "group", "apart", F.posexplode("early").alias("at", "shingle"))
+        .select("b", "a", "n", "differ", "group", "apart", F.posexplode("early").alias("at", "shingle"))
     )
     x, y = members.where("apart").alias("x"), members.alias("y")
-    rest = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
+    rest = F.least(F.col("x.differ") - F.col("x.at"), F.col("y.differ") - F.col("y.at"))
+    apart = F.col("x.differ") + F.col("y.differ") - 2 * rest
     near = (
         (F.col("x.b") == F.col("y.b"))
         & (F.col("x.shingle") == F.col("y.shingle"))
         & (F.col("x.group") != F.col("y.group"))
-        & (rest * (100 + percent) >= percent * (F.col("x.n") + F.col("y.n")))
+        & (apart * (100 + percent) <= (100 - percent) * (F.col("x.n") + F.col("y.n")))
     )
     pairs = x.join(y, near).select(F.greatest("x.a", "y.a").alias("a"), F.least("x.a", "y.a").alias("b")).distinct()
     minima = bands_for(percent) * BAND_ROWS
@@ -230,7 +268,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     again = stars.join(open_pivots, "b").select("a", "best").union(open_pivots.select("b", "best"))
     again = again.where("a <> best").distinct().withColumnRenamed("best", "b")
-    second = saved(compared(again, texts, width, percent))
+    beside = open_pivots.groupBy(F.col("best").alias("b")).agg(F.min("b").alias("doc_id"))
+    second = saved(compared(again, texts, width, percent, beside))
     links = stars.union(second).where("linked").select("a", "b")
     more = compared(_between_members(second, linked_groups(links), classes, percent), texts, width, percent)
     groups = linked_groups(links.union(more.where("linked").select("a", "b")))

@@ -7,6 +7,7 @@ import re
 import corpus_pipeline
 import numpy as np
 
+from hearthwatch.llm import minhash
 from hearthwatch.llm.minhash import near_duplicates
 from hearthwatch.llm.repeats import RUN_UNIT, open_runs_of, repeat_digests, shortened_texts, without_repeats
 
@@ -160,6 +161,29 @@ def test_near_duplicates_match_a_comparison_of_all_pairs(spark):
     assert got == expected_groups(rows, 3, 85)
 
 
+def test_a_family_of_many_edited_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    rng = random.Random(5)
+    base = words(rng, 150).split()
+    rows = [(1, " ".join(base))]
+    for doc_id in range(2, 241):
+        copy = list(base)
+        for _ in range(rng.randrange(3, 14)):
+            copy[rng.randrange(len(copy))] = f"new{rng.randrange(10**6)}"
+        rows.append((doc_id, " ".join(copy)))
+    sizes = []
+
+    def counted(pairs, *args):
+        sizes.append(pairs.count())
+        return compared(pairs, *args)
+
+    compared = minhash.compared
+    monkeypatch.setattr(minhash, "compared", counted)
+    docs = spark.createDataFrame(rows, DOCS)
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, 3, 85).collect()}
+    assert got == expected_groups(rows, 3, 85)
+    assert sizes[-1] < 4 * len(rows)
+
+
 def test_near_duplicates_among_rows_without_an_id(spark):
     rows = spark.createDataFrame([(None, "one two"), (5, "One two"), (None, "three"), (None, None)], DOCS)
     got = sorted((r.n_shingles, r.component_id or 0, r.kept) for r in near_duplicates(rows).where("doc_id is null").collect())
