@@ -204,6 +204,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Finds the last place of the row's length that starts at or before the row's number."""
+        # All texts are tokenised by now, so a worker gives back what it remembers of them.
+        word_ids.cache_clear()
+        pa.default_memory_pool().release_unused()
         plan = shared.value
         first_of = np.searchsorted(plan[:, 0], np.arange(capacity + 2))
         for batch in batches:
